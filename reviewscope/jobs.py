@@ -200,3 +200,59 @@ def factor_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.factor_ranking(
         A.negative_rate_by_gap(m.facts), m.facts, A.state_outliers(m.on_time, m.customers),
         A.seller_outliers(m.seller_pairs), A.category_outliers(m.category_pairs), A.payment_outliers(m.paid))
+
+
+# Load checks over the stored tables
+
+def _stored(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    from reviewscope.schema import LOAD_ORDER
+    m = _m(spark, tables_dir)
+    return {s.name: m.table(s.name) for s in LOAD_ORDER}
+
+
+def not_null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from reviewscope.plans import quality
+    return quality.not_null_violations(_stored(spark, tables_dir))
+
+
+def primary_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from reviewscope.plans import quality
+    return quality.primary_key_violations(_stored(spark, tables_dir))
+
+
+def foreign_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from reviewscope.plans import quality
+    return quality.foreign_key_violations(_stored(spark, tables_dir))
+
+
+def repair_orphan_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from reviewscope.plans import quality
+    m = _m(spark, tables_dir)
+    return quality.repair_orphan_categories(m.products, m.translation)
+
+
+def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from reviewscope.plans import quality
+    return quality.table_row_counts(_stored(spark, tables_dir))
+
+
+def encoding_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from reviewscope.plans import quality
+    return quality.encoding_probe(_m(spark, tables_dir).reviews)
+
+
+# Landing batches
+
+def parse_landing_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from reviewscope.plans import ingest
+    return ingest.parse_landing_timestamps(_m(spark, tables_dir).table("landing_orders"))
+
+
+def conform_landing_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from reviewscope.plans import ingest
+    return ingest.conform_landing_orders(_m(spark, tables_dir).table("landing_orders"))
+
+
+def conform_landing_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from reviewscope.plans import ingest
+    return ingest.conform_landing_reviews(_m(spark, tables_dir).table("landing_reviews"))
