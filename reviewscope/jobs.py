@@ -256,3 +256,14 @@ def conform_landing_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conform_landing_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     from reviewscope.plans import ingest
     return ingest.conform_landing_reviews(_m(spark, tables_dir).table("landing_reviews"))
+
+
+def daily_review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch form of the streamed daily counts: reviews and negative reviews per answer day."""
+    from pyspark.sql import functions as F
+    from reviewscope.functions.metrics import is_negative
+    reviews = _m(spark, tables_dir).reviews.filter(F.col("review_answer_timestamp").isNotNull())
+    return (reviews.dropDuplicates(["review_id", "order_id"])
+                   .groupBy(F.col("review_answer_timestamp").cast("date").alias("day"))
+                   .agg(F.count(F.lit(1)).alias("reviews"), F.count_if(is_negative()).alias("negative_reviews"))
+                   .orderBy("day"))

@@ -115,6 +115,14 @@ def state_outliers(on_time: DataFrame, customers: DataFrame, min_orders: int = 1
     joined = on_time.select("customer_id", "review_score").join(
         customers.select("customer_id", "customer_state"), "customer_id")
     groups = rate_by(joined, ["customer_state"], is_negative(negative_max=negative_max))
+    return outliers_from_groups(groups, min_orders, multiplier)
+
+
+def outliers_from_groups(groups: DataFrame, min_orders: int = 10, multiplier="1.5") -> DataFrame:
+    """State flags from per-state ``total_orders``, ``negative_orders`` and ``negative_rate``.
+
+    The baseline pools all given states before the small ones are dropped.
+    """
     baseline = _pooled_rate(groups)
     kept = groups.filter(F.col("total_orders") >= min_orders).withColumn("on_time_baseline_rate", baseline)
     flagged = flag_over_baseline(kept, "negative_rate", F.col("on_time_baseline_rate"), multiplier)
