@@ -267,3 +267,40 @@ def daily_review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                    .groupBy(F.col("review_answer_timestamp").cast("date").alias("day"))
                    .agg(F.count(F.lit(1)).alias("reviews"), F.count_if(is_negative()).alias("negative_reviews"))
                    .orderBy("day"))
+
+
+# Estimates, groups and prediction
+
+def approx_distinct_buyers_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from reviewscope.plans import estimates
+    m = _m(spark, tables_dir)
+    return estimates.approx_distinct_buyers_by_state(m.orders, m.customers)
+
+
+def delivery_gap_quantiles_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from reviewscope.plans import estimates
+    m = _m(spark, tables_dir)
+    return estimates.delivery_gap_quantiles_by_state(m.orders, m.customers)
+
+
+def linked_review_order_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from reviewscope.plans import graph
+    return graph.linked_review_order_groups(_m(spark, tables_dir).reviews)
+
+
+def negative_review_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from reviewscope.plans import classifier
+    m = _m(spark, tables_dir)
+    return classifier.negative_review_examples(m.facts, m.orders, m.customers, m.primary, m.items,
+                                               m.products, m.translation)
+
+
+def negative_review_classifier(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train on orders before the split date, score the rest; store the model when ``model_dir`` is given."""
+    from reviewscope.plans import classifier
+    from reviewscope.sources.store import materialize
+    examples = materialize(negative_review_examples(spark, tables_dir))
+    model = classifier.train_negative_review_model(examples)
+    if model_dir:
+        model.write().save(model_dir)
+    return classifier.score_orders(model, examples).select("order_id", "p_negative")
