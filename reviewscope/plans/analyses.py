@@ -21,6 +21,7 @@ from reviewscope.operators.general import (
     share_of_total,
 )
 from reviewscope.plans.relations import delivered_orders
+from reviewscope.sources.store import materialize
 
 GAP_BUCKETS = ("Early", "On time", "Late 1-3 days", "Late 4-7 days", "Late 8-14 days", "Late 15+ days")
 DURATION_BUCKETS = ("0-7 days", "8-14 days", "15-21 days", "22-30 days", "30+ days")
@@ -102,7 +103,12 @@ def monthly_late_share(facts: DataFrame, negative_max: int = NEGATIVE_MAX) -> Da
 
 
 def _pooled_rate(groups: DataFrame, flagged: str = "negative_orders", total: str = "total_orders"):
-    """Pooled rate over all groups, as a scalar subquery."""
+    """Pooled rate over all groups, as a scalar subquery.
+
+    The outlier analyses checkpoint their per-segment groups first (one row
+    per segment), so this subquery and the main query both read that small
+    table instead of recomputing the joins beneath it.
+    """
     return groups.agg(pct(F.sum(flagged), F.sum(total))).scalar()
 
 
@@ -114,7 +120,7 @@ def state_outliers(on_time: DataFrame, customers: DataFrame, min_orders: int = 1
     """
     joined = on_time.select("customer_id", "review_score").join(
         customers.select("customer_id", "customer_state"), "customer_id")
-    groups = rate_by(joined, ["customer_state"], is_negative(negative_max=negative_max))
+    groups = materialize(rate_by(joined, ["customer_state"], is_negative(negative_max=negative_max)))
     return outliers_from_groups(groups, min_orders, multiplier)
 
 
@@ -137,7 +143,7 @@ def seller_outliers(seller_pairs: DataFrame, min_orders: int = 30, sigmas=1,
 
     Mean and deviation are over the rounded rates of the sellers kept after the volume cut.
     """
-    groups = rate_by(seller_pairs, ["seller_id"], is_negative(negative_max=negative_max))
+    groups = materialize(rate_by(seller_pairs, ["seller_id"], is_negative(negative_max=negative_max)))
     kept = groups.filter(F.col("total_orders") >= min_orders)
     return (flag_over_spread(kept, "negative_rate", sigmas)
             .select("seller_id", "total_orders", "negative_orders", "negative_rate",
@@ -152,9 +158,9 @@ def category_outliers(category_pairs: DataFrame, min_orders: int = 30, multiplie
     The baseline counts each order of the pairs once, before small categories are dropped.
     """
     neg = is_negative(negative_max=negative_max)
-    groups = rate_by(category_pairs, ["category"], neg)
+    groups = materialize(rate_by(category_pairs, ["category"], neg))
     orders = category_pairs.select("order_id", neg.alias("neg")).distinct()
-    baseline = orders.agg(pct(F.count_if("neg"), F.count(F.lit(1)))).scalar()
+    baseline = materialize(orders.agg(pct(F.count_if("neg"), F.count(F.lit(1))).alias("b"))).scalar()
     kept = groups.filter(F.col("total_orders") >= min_orders).withColumn("baseline_rate", baseline)
     return (flag_over_baseline(kept, "negative_rate", F.col("baseline_rate"), multiplier)
             .select("category", "total_orders", "negative_orders", "negative_rate", "baseline_rate", "status")
@@ -204,7 +210,7 @@ def payment_outliers(paid: DataFrame, multiplier="1.5", negative_max: int = NEGA
     There is no minimum volume; the baseline covers only orders with a payment.
     """
     on_time = paid.filter(F.col("expectation_gap") <= 0)
-    groups = rate_by(on_time, ["payment_type"], is_negative(negative_max=negative_max))
+    groups = materialize(rate_by(on_time, ["payment_type"], is_negative(negative_max=negative_max)))
     baseline = _pooled_rate(groups)
     flagged = flag_over_baseline(groups.withColumn("baseline_rate", baseline),
                                  "negative_rate", F.col("baseline_rate"), multiplier)
