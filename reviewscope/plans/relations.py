@@ -119,12 +119,12 @@ def order_category_pairs(on_time: DataFrame, items: DataFrame, products: DataFra
     Items whose product is missing drop out; two source categories sharing an
     English name give one label.
     """
+    # Distinct items first: a hot order shrinks to its distinct products before any join.
+    # The review score rides along, so the on-time orders are joined only once.
     order_products = (items.select("order_id", "product_id").distinct()
-                           .join(on_time.select("order_id"), "order_id", "left_semi"))
-    labels = (order_products.join(category_labels(products, translation), "product_id")
-                            .select("order_id", "category").distinct())
-    return (labels.join(on_time.select("order_id", "review_score"), "order_id")
-                  .select("order_id", "category", "review_score"))
+                           .join(on_time.select("order_id", "review_score"), "order_id"))
+    return (order_products.join(category_labels(products, translation), "product_id")
+                          .select("order_id", "category", "review_score").distinct())
 
 
 def payment_facts(facts: DataFrame, primary: DataFrame) -> DataFrame:

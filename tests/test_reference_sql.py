@@ -10,7 +10,7 @@ ORDERED = {
     "monthly_negative_rate", "score_distribution", "negative_rate_by_gap", "negative_rate_by_duration",
     "monthly_late_share", "state_outliers", "seller_outliers", "category_outliers", "payment_mix",
     "negative_rate_by_payment", "average_gap_by_payment", "payment_outliers", "late_share_by_payment",
-    "encoding_probe", "daily_review_counts",
+    "encoding_probe", "daily_review_counts", "factor_ranking", "delivery_signal_comparison",
 }
 
 
