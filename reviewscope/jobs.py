@@ -158,7 +158,7 @@ def score_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delivery_signal_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    facts = _m(spark, tables_dir).facts
+    facts = _m(spark, tables_dir).materialize("facts").facts
     return D.delivery_signal_comparison(A.negative_rate_by_gap(facts), A.negative_rate_by_duration(facts))
 
 
@@ -167,13 +167,13 @@ def late_order_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _m(spark, tables_dir)
+    m = _m(spark, tables_dir).materialize("facts")
     return D.segment_lift(A.state_outliers(m.on_time, m.customers), A.category_outliers(m.category_pairs),
                           A.payment_outliers(m.paid))
 
 
 def flagged_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _m(spark, tables_dir)
+    m = _m(spark, tables_dir).materialize("facts", "seller_pairs", "category_pairs", "paid")
     return D.flagged_impact(
         m.on_time, m.customers, m.seller_pairs, m.category_pairs, m.paid,
         A.state_outliers(m.on_time, m.customers), A.seller_outliers(m.seller_pairs),
@@ -186,17 +186,17 @@ def population_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def min_volume_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _m(spark, tables_dir)
+    m = _m(spark, tables_dir).materialize("facts", "seller_pairs", "category_pairs")
     return D.min_volume_sensitivity(m.seller_pairs, m.category_pairs)
 
 
 def baseline_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _m(spark, tables_dir)
+    m = _m(spark, tables_dir).materialize("facts", "category_pairs")
     return D.baseline_comparison(m.on_time, m.category_pairs, A.seller_outliers(m.seller_pairs))
 
 
 def factor_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _m(spark, tables_dir)
+    m = _m(spark, tables_dir).materialize("facts")
     return D.factor_ranking(
         A.negative_rate_by_gap(m.facts), m.facts, A.state_outliers(m.on_time, m.customers),
         A.seller_outliers(m.seller_pairs), A.category_outliers(m.category_pairs), A.payment_outliers(m.paid))

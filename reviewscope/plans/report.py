@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from reviewscope.plans import analyses as A
 from reviewscope.plans import synthesis as D
-from reviewscope.sources.store import materialize
 from reviewscope.sources.tables import Marketplace
 
 SHARED_RELATIONS = ("reviewed", "facts", "on_time", "seller_pairs", "category_pairs", "primary", "paid")
@@ -49,9 +48,7 @@ def report_results(m: Marketplace) -> dict[str, DataFrame]:
 
 def negative_review_report(spark: SparkSession, tables_dir: str, database: str) -> DataFrame:
     """Store every result as ``<database>.<name>``, replacing earlier ones; return row counts."""
-    m = Marketplace(spark, tables_dir)
-    for name in SHARED_RELATIONS:
-        setattr(m, name, materialize(getattr(m, name)))
+    m = Marketplace(spark, tables_dir).materialize(*SHARED_RELATIONS)
     counts = None
     for name, result in report_results(m).items():
         table = f"{database}.{name}"

@@ -31,6 +31,16 @@ class Marketplace:
         self.root = root
         self._tables: dict[str, DataFrame] = {}
 
+    def materialize(self, *names: str) -> "Marketplace":
+        """Checkpoint the named shared relations, in order, for jobs that read them several times.
+
+        Each is computed once and later relations build on the stored copy.
+        """
+        from reviewscope.sources.store import materialize
+        for name in names:
+            setattr(self, name, materialize(getattr(self, name)))
+        return self
+
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = read_table(self.spark, self.root, name)
