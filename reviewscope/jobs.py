@@ -304,3 +304,10 @@ def negative_review_classifier(spark: SparkSession, tables_dir: str, model_dir:
     if model_dir:
         model.write().save(model_dir)
     return classifier.score_orders(model, examples).select("order_id", "p_negative")
+
+
+def negative_rate_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from reviewscope.plans import geography
+    m = _m(spark, tables_dir)
+    return geography.negative_rate_by_distance(m.facts, m.customers, m.sellers, m.items,
+                                               R.zip_centroids(m.geolocation))
