@@ -296,14 +296,22 @@ def negative_review_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def negative_review_classifier(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Train on orders before the split date, score the rest; store the model when ``model_dir`` is given."""
+    """Train on orders before the split date and score the rest.
+
+    With ``model_dir``, the fitted pipeline is stored there for reuse and the
+    test ROC AUC is stored beside it in ``<model_dir>/metrics``.
+    """
     from reviewscope.plans import classifier
     from reviewscope.sources.store import materialize
     examples = materialize(negative_review_examples(spark, tables_dir))
     model = classifier.train_negative_review_model(examples)
+    scored = materialize(classifier.score_orders(model, examples))
     if model_dir:
-        model.write().save(model_dir)
-    return classifier.score_orders(model, examples).select("order_id", "p_negative")
+        model.write().save(f"{model_dir}/pipeline")
+        auc = classifier.test_auc(scored)
+        spark.createDataFrame([(auc, scored.count())], "test_roc_auc double, scored_orders long") \
+             .write.parquet(f"{model_dir}/metrics")
+    return scored.select("order_id", "p_negative")
 
 
 def negative_rate_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,3 +42,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_committed(spark: SparkSession, table_dir: str) -> bool:
     """True when a completed write left its ``_SUCCESS`` marker in ``table_dir``."""
     return path_exists(spark, f"{table_dir.rstrip('/')}/_SUCCESS")
+
+
+def write_table(df: DataFrame, path: str, mode: str = "append") -> None:
+    """Store ``df`` as a Parquet table; ``append`` adds files, so readers see whole commits only."""
+    df.write.mode(mode).parquet(path)
