@@ -1,5 +1,7 @@
 """Plans of the batch analyses stay JVM-side, avoid cartesian products and prune scans."""
 
+import re
+
 import pytest
 
 from reviewscope import jobs
@@ -25,3 +27,16 @@ def test_review_scan_reads_only_needed_columns(spark):
     plan = _plan(jobs.negative_rate_by_gap(spark, tables_dir("sf0.001")))
     assert "review_comment_message" not in plan
     assert "PushedFilters: [IsNotNull(order_status), EqualTo(order_status,delivered)" in plan
+
+
+def test_hot_keys_are_reduced_before_their_shuffle(spark):
+    root = tables_dir("sf0.001")
+    latest = _plan(jobs.latest_reviews(spark, root))
+    assert latest.count("WindowGroupLimit") >= 2
+    primary = _plan(jobs.primary_payments(spark, root))
+    assert "partial_min" in primary
+    sellers = spark.read.parquet(f"{root}/order_items.parquet").groupBy("seller_id").count()
+    assert "partial_count" in _plan(sellers)
+    # Item rows collapse to distinct (order, seller) pairs before they are shuffled by order.
+    pairs = _plan(jobs.order_seller_pairs(spark, root))
+    assert re.search(r"hashpartitioning\(order_id#\d+, seller_id#\d+", pairs)
