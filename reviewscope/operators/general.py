@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewscope.functions.metrics import pct, round_mean
+from reviewscope.sources.store import materialize
 
 ABOVE = "Above threshold"
 NORMAL = "Normal"
@@ -45,7 +46,12 @@ def rate_by(df: DataFrame, keys: Sequence[str], flag: Column,
 
 
 def share_of_total(counts: DataFrame, count_col: str, share_col: str) -> DataFrame:
-    """Add each group's exact share of the summed ``count_col``."""
+    """Add each group's exact share of the summed ``count_col``.
+
+    The grouped counts (one row per group) are checkpointed first, so the
+    total and the shares read them once instead of recomputing the input.
+    """
+    counts = materialize(counts)
     whole = counts.agg(F.sum(count_col)).scalar()
     return counts.withColumn(share_col, pct(F.col(count_col), whole))
 

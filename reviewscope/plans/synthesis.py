@@ -14,6 +14,7 @@ from reviewscope.functions.metrics import expectation_gap, is_negative, pct, rat
 from reviewscope.operators.general import ABOVE, bucketize, share_of_total
 from reviewscope.plans import analyses
 from reviewscope.plans.relations import DELIVERED, unique_orders
+from reviewscope.sources.store import materialize
 
 COVERAGE_CLASSES = ("translated", "untranslated", "uncategorized")
 
@@ -69,6 +70,7 @@ def late_order_concentration(facts: DataFrame, negative_max: int = NEGATIVE_MAX)
                    .groupBy("timing", "__ord")
                    .agg(F.count(F.lit(1)).alias("orders"),
                         F.count_if(is_negative(negative_max=negative_max)).alias("negative_orders")))
+    counts = materialize(counts)
     totals = counts.agg(F.struct(F.sum("orders").alias("orders"),
                                  F.sum("negative_orders").alias("negative"))).scalar()
     return (counts.orderBy("__ord").select(

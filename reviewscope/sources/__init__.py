@@ -1,5 +1 @@
-"""Readers and writers for the marketplace tables."""
-
-from reviewscope.sources.tables import Marketplace, read_table, table_path
-
-__all__ = ["Marketplace", "read_table", "table_path"]
+"""Readers and writers for the marketplace tables: Parquet tables, CSV exports, checkpoints."""
