@@ -319,3 +319,9 @@ def negative_rate_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame
     m = _m(spark, tables_dir)
     return geography.negative_rate_by_distance(m.facts, m.customers, m.sellers, m.items,
                                                R.zip_centroids(m.geolocation))
+
+
+def negative_rate_by_freight_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from reviewscope.plans import costs
+    m = _m(spark, tables_dir)
+    return costs.negative_rate_by_freight_share(m.facts, m.items)

@@ -11,7 +11,7 @@ ORDERED = {
     "monthly_late_share", "state_outliers", "seller_outliers", "category_outliers", "payment_mix",
     "negative_rate_by_payment", "average_gap_by_payment", "payment_outliers", "late_share_by_payment",
     "encoding_probe", "daily_review_counts", "factor_ranking", "delivery_signal_comparison",
-    "negative_rate_by_distance",
+    "negative_rate_by_distance", "negative_rate_by_freight_share",
 }
 
 
