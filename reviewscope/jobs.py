@@ -21,158 +21,193 @@ def _m(spark: SparkSession, tables_dir: str) -> Marketplace:
 # Shared relations
 
 def latest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order's most recently answered review (NULL times last, ties to the smallest id), with rn = 1."""
     return R.latest_reviews(_m(spark, tables_dir).reviews)
 
 
 def primary_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order's payment type on its lowest payment sequence number."""
     return _m(spark, tables_dir).primary
 
 
 def reviewed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered orders with their chosen review: the population of the trend and score analyses."""
     return _m(spark, tables_dir).reviewed
 
 
 def delivery_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviewed delivered orders with a delivery date, their purchase month, gap and duration in days."""
     return _m(spark, tables_dir).facts
 
 
 def on_time_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated reviewed orders delivered on or before the promised day: the outlier population."""
     return _m(spark, tables_dir).on_time
 
 
 def order_seller_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each on-time reviewed order with each distinct seller of its items."""
     return _m(spark, tables_dir).seller_pairs
 
 
 def order_category_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each on-time reviewed order with each distinct category label of its products."""
     return _m(spark, tables_dir).category_pairs
 
 
 def payment_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated reviewed orders with their primary payment type; orders without payment drop out."""
     return _m(spark, tables_dir).paid
 
 
 def zip_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One averaged location and sample count per zip code prefix."""
     return R.zip_centroids(_m(spark, tables_dir).geolocation)
 
 
 def attach_customer_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer with the centroid of its zip prefix; the row count is unchanged."""
     m = _m(spark, tables_dir)
     return R.attach_location(m.customers, "customer_zip_code_prefix", R.zip_centroids(m.geolocation))
 
 
 def attach_seller_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every seller with the centroid of its zip prefix; the row count is unchanged."""
     m = _m(spark, tables_dir)
     return R.attach_location(m.sellers, "seller_zip_code_prefix", R.zip_centroids(m.geolocation))
 
 
 def order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item count, price total and freight total per order."""
     return R.order_totals(_m(spark, tables_dir).items)
 
 
 # Analyses
 
 def monthly_negative_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative-review rate by purchase month over a gap-free calendar of all order months."""
     m = _m(spark, tables_dir)
     return A.monthly_negative_rate(m.orders, m.reviewed)
 
 
 def score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and share of each review score among reviewed delivered orders."""
     return A.score_distribution(_m(spark, tables_dir).reviewed)
 
 
 def negative_rate_by_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative-review rate by days early or late against the promised date."""
     return A.negative_rate_by_gap(_m(spark, tables_dir).facts)
 
 
 def negative_rate_by_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative-review rate by days from purchase to delivery."""
     return A.negative_rate_by_duration(_m(spark, tables_dir).facts)
 
 
 def monthly_late_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly share of late deliveries beside the negative-review rate."""
     return A.monthly_late_share(_m(spark, tables_dir).facts)
 
 
 def state_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer states whose on-time negative rate exceeds 1.5 times the pooled on-time rate."""
     m = _m(spark, tables_dir)
     return A.state_outliers(m.on_time, m.customers)
 
 
 def seller_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sellers whose on-time negative rate exceeds the seller mean by one sample deviation."""
     return A.seller_outliers(_m(spark, tables_dir).seller_pairs)
 
 
 def category_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories whose on-time negative rate exceeds 1.5 times the distinct-order baseline."""
     return A.category_outliers(_m(spark, tables_dir).category_pairs)
 
 
 def orders_missing_first_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered orders with no payment numbered 1."""
     m = _m(spark, tables_dir)
     return A.orders_missing_first_payment(m.orders, m.payments)
 
 
 def orders_without_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered orders with no payment at all."""
     m = _m(spark, tables_dir)
     return A.orders_without_payment(m.orders, m.payments)
 
 
 def payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and share of each primary payment type among paid dated reviewed orders."""
     return A.payment_mix(_m(spark, tables_dir).paid)
 
 
 def negative_rate_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative-review rate per primary payment type, late orders included."""
     return A.negative_rate_by_payment(_m(spark, tables_dir).paid)
 
 
 def average_gap_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact mean signed delivery gap per primary payment type."""
     return A.average_gap_by_payment(_m(spark, tables_dir).paid)
 
 
 def payment_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment types whose on-time negative rate exceeds 1.5 times the paid on-time baseline."""
     return A.payment_outliers(_m(spark, tables_dir).paid)
 
 
 def late_share_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late share per primary payment type over delivered dated orders, reviewed or not."""
     m = _m(spark, tables_dir)
     return A.late_share_by_payment(m.orders, m.primary)
 
 
 def repeat_purchase_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of buying persons with two or more delivered orders."""
     m = _m(spark, tables_dir)
     return A.repeat_purchase_rate(m.orders, m.customers)
 
 
 def shared_review_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review ids attached to two or more orders."""
     return A.shared_review_ids(_m(spark, tables_dir).reviews)
 
 
 # Combined calculations
 
 def category_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products split into translated, untranslated and uncategorized."""
     m = _m(spark, tables_dir)
     return D.category_coverage(m.products, m.translation)
 
 
 def score_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shares of negative, neutral, positive and unscored reviews."""
     return D.score_bands(_m(spark, tables_dir).reviewed)
 
 
 def delivery_signal_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which delivery signal, gap or duration, swings the negative rate further."""
     facts = _m(spark, tables_dir).materialize("facts").facts
     return D.delivery_signal_comparison(A.negative_rate_by_gap(facts), A.negative_rate_by_duration(facts))
 
 
 def late_order_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each delivery timing class's share of orders beside its share of negative reviews."""
     return D.late_order_concentration(_m(spark, tables_dir).facts)
 
 
 def segment_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each evaluated state, category and payment type's rate as a multiple of its baseline."""
     m = _m(spark, tables_dir).materialize("facts")
     return D.segment_lift(A.state_outliers(m.on_time, m.customers), A.category_outliers(m.category_pairs),
                           A.payment_outliers(m.paid))
 
 
 def flagged_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On-time order volume behind each factor's flagged segments."""
     m = _m(spark, tables_dir).materialize("facts", "seller_pairs", "category_pairs", "paid")
     return D.flagged_impact(
         m.on_time, m.customers, m.seller_pairs, m.category_pairs, m.paid,
@@ -181,21 +216,25 @@ def flagged_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def population_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct orders at each population the analyses use."""
     m = _m(spark, tables_dir)
     return D.population_funnel(m.orders, m.reviews, m.payments)
 
 
 def min_volume_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Evaluated and flagged sellers and categories at minimum volumes 10 and 30."""
     m = _m(spark, tables_dir).materialize("facts", "seller_pairs", "category_pairs")
     return D.min_volume_sensitivity(m.seller_pairs, m.category_pairs)
 
 
 def baseline_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three statements of the on-time negative baseline side by side."""
     m = _m(spark, tables_dir).materialize("facts", "category_pairs")
     return D.baseline_comparison(m.on_time, m.category_pairs, A.seller_outliers(m.seller_pairs))
 
 
 def factor_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery delay, state, seller, category and payment type ranked by reach and peak rate."""
     m = _m(spark, tables_dir).materialize("facts")
     return D.factor_ranking(
         A.negative_rate_by_gap(m.facts), m.facts, A.state_outliers(m.on_time, m.customers),
@@ -211,32 +250,38 @@ def _stored(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def not_null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts in every required column of the nine stored tables."""
     from reviewscope.plans import quality
     return quality.not_null_violations(_stored(spark, tables_dir))
 
 
 def primary_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Primary key values held by more than one row."""
     from reviewscope.plans import quality
     return quality.primary_key_violations(_stored(spark, tables_dir))
 
 
 def foreign_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Child values with no parent row over the seven declared references."""
     from reviewscope.plans import quality
     return quality.foreign_key_violations(_stored(spark, tables_dir))
 
 
 def repair_orphan_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category translation completed with the categories products use but it lacks."""
     from reviewscope.plans import quality
     m = _m(spark, tables_dir)
     return quality.repair_orphan_categories(m.products, m.translation)
 
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows in each of the nine stored tables."""
     from reviewscope.plans import quality
     return quality.table_row_counts(_stored(spark, tables_dir))
 
 
 def encoding_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three comments containing the letter ã, to show accented text survived loading."""
     from reviewscope.plans import quality
     return quality.encoding_probe(_m(spark, tables_dir).reviews)
 
@@ -244,16 +289,19 @@ def encoding_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Landing batches
 
 def parse_landing_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The date and time text of a landing order batch parsed, with a count of failures."""
     from reviewscope.plans import ingest
     return ingest.parse_landing_timestamps(_m(spark, tables_dir).table("landing_orders"))
 
 
 def conform_landing_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A landing order batch typed as stored orders, with the failing columns per row."""
     from reviewscope.plans import ingest
     return ingest.conform_landing_orders(_m(spark, tables_dir).table("landing_orders"))
 
 
 def conform_landing_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A landing review batch typed as stored reviews, with the failing columns per row."""
     from reviewscope.plans import ingest
     return ingest.conform_landing_reviews(_m(spark, tables_dir).table("landing_reviews"))
 
@@ -272,23 +320,27 @@ def daily_review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Estimates, groups and prediction
 
 def approx_distinct_buyers_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct buying persons per customer state among delivered orders."""
     from reviewscope.plans import estimates
     m = _m(spark, tables_dir)
     return estimates.approx_distinct_buyers_by_state(m.orders, m.customers)
 
 
 def delivery_gap_quantiles_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile delivery gap per customer state."""
     from reviewscope.plans import estimates
     m = _m(spark, tables_dir)
     return estimates.delivery_gap_quantiles_by_state(m.orders, m.customers)
 
 
 def linked_review_order_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders linked, directly or through chains, by shared review ids, with group id and size."""
     from reviewscope.plans import graph
     return graph.linked_review_order_groups(_m(spark, tables_dir).reviews)
 
 
 def negative_review_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature rows of dated reviewed orders for the negative-review model."""
     from reviewscope.plans import classifier
     m = _m(spark, tables_dir)
     return classifier.negative_review_examples(m.facts, m.orders, m.customers, m.primary, m.items,
@@ -315,6 +367,7 @@ def negative_review_classifier(spark: SparkSession, tables_dir: str, model_dir:
 
 
 def negative_rate_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative-review rate by distance band between customer and farthest seller."""
     from reviewscope.plans import geography
     m = _m(spark, tables_dir)
     return geography.negative_rate_by_distance(m.facts, m.customers, m.sellers, m.items,
@@ -322,6 +375,7 @@ def negative_rate_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def negative_rate_by_freight_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative-review rate by freight share of the order value."""
     from reviewscope.plans import costs
     m = _m(spark, tables_dir)
     return costs.negative_rate_by_freight_share(m.facts, m.items)
