@@ -379,3 +379,15 @@ def negative_rate_by_freight_share(spark: SparkSession, tables_dir: str) -> Data
     from reviewscope.plans import costs
     m = _m(spark, tables_dir)
     return costs.negative_rate_by_freight_share(m.facts, m.items)
+
+
+def seller_late_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per seller with 30+ dated reviewed orders: late share beside negative and on-time negative rates."""
+    m = _m(spark, tables_dir)
+    return A.seller_late_share(m.facts, m.items)
+
+
+def repeat_buyer_negative_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Second-order negative rate of repeat buyers, split by whether their first order was negative."""
+    m = _m(spark, tables_dir)
+    return A.repeat_buyer_negative_rate(m.reviewed, m.customers)

@@ -7,7 +7,7 @@ rate is an exact percentage with two decimals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewscope import NEGATIVE_MAX
@@ -243,3 +243,53 @@ def shared_review_ids(reviews: DataFrame) -> DataFrame:
     return (reviews.select("review_id", "order_id").distinct()
                    .groupBy("review_id").agg(F.count(F.lit(1)).alias("order_count"))
                    .filter(F.col("order_count") >= 2))
+
+
+def seller_late_share(facts: DataFrame, items: DataFrame, min_orders: int = 30,
+                      negative_max: int = NEGATIVE_MAX) -> DataFrame:
+    """Per seller, over dated reviewed orders (late ones included): late share beside negative rate.
+
+    An order counts once for each distinct seller in it; sellers under
+    ``min_orders`` orders are dropped. Separates sellers who ship late from
+    sellers whose on-time orders are still poorly rated. Late share descending,
+    ties by seller.
+    """
+    sellers = items.select("order_id", "seller_id").distinct()
+    pairs = facts.select("order_id", "review_score", "expectation_gap").join(sellers, "order_id")
+    g = pairs.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.count_if(F.col("expectation_gap") > 0).alias("late_orders"),
+        F.count_if(is_negative(negative_max=negative_max)).alias("negative_orders"),
+        F.count_if(is_negative(negative_max=negative_max) & (F.col("expectation_gap") <= 0)).alias("on_time_negative"),
+        F.count_if(F.col("expectation_gap") <= 0).alias("on_time_orders"))
+    return (g.filter(F.col("total_orders") >= min_orders)
+             .select("seller_id", "total_orders", pct("late_orders", "total_orders").alias("late_share"),
+                     pct("negative_orders", "total_orders").alias("negative_rate"),
+                     pct("on_time_negative", "on_time_orders").alias("on_time_negative_rate"))
+             .orderBy(F.col("late_share").desc(), F.col("seller_id").asc_nulls_last()))
+
+
+def repeat_buyer_negative_rate(reviewed: DataFrame, customers: DataFrame,
+                               negative_max: int = NEGATIVE_MAX) -> DataFrame:
+    """Does a negative first order make a person's second order more often negative?
+
+    Over persons with two or more reviewed delivered orders, the first two by
+    purchase time (ties by order id) are compared: one row for persons whose
+    first order was negative and one for the others, with the negative rate
+    of their second orders. The top two per person are kept by a window group
+    limit, so a person with very many orders never moves them all.
+    """
+    people = reviewed.select("order_id", "customer_id", "order_purchase_timestamp", "review_score").join(
+        customers.select("customer_id", "customer_unique_id"), "customer_id")
+    w = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp", "order_id")
+    firsts = people.withColumn("k", F.row_number().over(w)).filter(F.col("k") <= 2)
+    neg = is_negative(negative_max=negative_max)
+    pairs = firsts.groupBy("customer_unique_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.when(F.col("k") == 1, neg)).alias("first_negative"),
+        F.max(F.when(F.col("k") == 2, neg)).alias("second_negative")).filter(F.col("n") == 2)
+    g = pairs.groupBy("first_negative").agg(F.count(F.lit(1)).alias("persons"),
+                                            F.count_if("second_negative").alias("second_negative_orders"))
+    return (g.select(F.col("first_negative").alias("first_order_negative"), "persons", "second_negative_orders",
+                     pct("second_negative_orders", "persons").alias("second_negative_rate"))
+             .orderBy("first_order_negative"))
