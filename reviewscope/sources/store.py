@@ -47,3 +47,22 @@ def is_committed(spark: SparkSession, table_dir: str) -> bool:
 def write_table(df: DataFrame, path: str, mode: str = "append") -> None:
     """Store ``df`` as a Parquet table; ``append`` adds files, so readers see whole commits only."""
     df.write.mode(mode).parquet(path)
+
+
+ORDER_KEYED_TABLES = ("shop_orders", "order_items", "order_payments", "order_reviews")
+
+
+def store_bucketed(tables: dict[str, DataFrame], database: str, buckets: int) -> None:
+    """Store the tables in ``database``, the four order-keyed ones bucketed and sorted by ``order_id``.
+
+    With equal bucket counts, de-duplicating orders, choosing the latest
+    review, picking the primary payment and joining orders with their items,
+    payments and reviews all run without a shuffle when the tables are read
+    back through the catalog. Choose ``buckets`` so one bucket of the largest
+    table is a comfortable task (a few hundred MB).
+    """
+    for name, df in tables.items():
+        writer = df.write.mode("overwrite").format("parquet")
+        if name in ORDER_KEYED_TABLES:
+            writer = writer.bucketBy(buckets, "order_id").sortBy("order_id")
+        writer.saveAsTable(f"{database}.{name}")

@@ -24,11 +24,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Marketplace:
-    """The nine tables under ``root`` and the order populations built on them."""
+    """The nine tables under ``root`` and the order populations built on them.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``database``, tables are read from the catalog instead, which keeps
+    their bucketing (see ``store_bucketed``) so order-keyed joins need no shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
+        if (root is None) == (database is None):
+            raise ValueError("give exactly one of root and database")
         self.spark = spark
         self.root = root
+        self.database = database
         self._tables: dict[str, DataFrame] = {}
 
     def materialize(self, *names: str) -> "Marketplace":
@@ -43,7 +50,8 @@ class Marketplace:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = read_table(self.spark, self.root, name)
+            self._tables[name] = (self.spark.table(f"{self.database}.{name}") if self.database
+                                  else read_table(self.spark, self.root, name))
         return self._tables[name]
 
     @property

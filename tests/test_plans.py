@@ -40,3 +40,27 @@ def test_hot_keys_are_reduced_before_their_shuffle(spark):
     # Item rows collapse to distinct (order, seller) pairs before they are shuffled by order.
     pairs = _plan(jobs.order_seller_pairs(spark, root))
     assert re.search(r"hashpartitioning\(order_id#\d+, seller_id#\d+", pairs)
+
+
+def test_bucketed_order_tables_join_without_shuffle(spark):
+    import uuid
+
+    from reviewscope.plans import analyses as A
+    from reviewscope.schema import LOAD_ORDER
+    from reviewscope.sources.store import store_bucketed
+    from reviewscope.sources.tables import Marketplace
+    root = tables_dir("sf0.001")
+    database = "bucketed_" + uuid.uuid4().hex[:8]
+    spark.sql(f"CREATE DATABASE {database}")
+    store_bucketed({s.name: spark.read.parquet(f"{root}/{s.name}.parquet") for s in LOAD_ORDER}, database, 4)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        m = Marketplace(spark, database=database)
+        plan = _plan(m.paid)
+        assert "SortMergeJoin" in plan
+        assert "Exchange hashpartitioning(order_id" not in plan
+        flat = Marketplace(spark, root)
+        assert A.negative_rate_by_gap(m.facts).collect() == A.negative_rate_by_gap(flat.facts).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
