@@ -391,3 +391,9 @@ def repeat_buyer_negative_rate(spark: SparkSession, tables_dir: str) -> DataFram
     """Second-order negative rate of repeat buyers, split by whether their first order was negative."""
     m = _m(spark, tables_dir)
     return A.repeat_buyer_negative_rate(m.reviewed, m.customers)
+
+
+def cancellation_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of orders canceled or unavailable per customer state and purchase month."""
+    m = _m(spark, tables_dir)
+    return A.cancellation_share_by_state(m.orders, m.customers)

@@ -293,3 +293,24 @@ def repeat_buyer_negative_rate(reviewed: DataFrame, customers: DataFrame,
     return (g.select(F.col("first_negative").alias("first_order_negative"), "persons", "second_negative_orders",
                      pct("second_negative_orders", "persons").alias("second_negative_rate"))
              .orderBy("first_order_negative"))
+
+
+CANCELED_STATUSES = ("canceled", "unavailable")
+
+
+def cancellation_share_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Share of orders canceled or unavailable per customer state and purchase month.
+
+    Such orders never reach a delivery review, so a state whose negative rate
+    looks normal may still lose many orders before delivery. Statuses match
+    exactly; orders without a customer drop out. By state (NULL last), then month.
+    """
+    o = (orders.dropDuplicates(["order_id"])
+               .select("customer_id", "order_status", purchase_month().alias("month"))
+               .join(customers.select("customer_id", "customer_state"), "customer_id"))
+    g = o.groupBy("customer_state", "month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("order_status").isin(*CANCELED_STATUSES)).alias("canceled_orders"))
+    return (g.select("customer_state", "month", "orders", "canceled_orders",
+                     pct("canceled_orders", "orders").alias("cancel_share"))
+             .orderBy(F.col("customer_state").asc_nulls_last(), "month"))
