@@ -52,6 +52,18 @@ def _rank_key(row) -> tuple:
     return (missing, 0 if missing else -pd.Timestamp(ts).value, row["review_id"])
 
 
+def _best_of_batch(pdfs: Iterator[pd.DataFrame]) -> dict | None:
+    """The best review among one order's new rows, by a vectorized sort."""
+    frames = [f for f in pdfs if len(f)]
+    if not frames:
+        return None
+    rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+    ts = pd.to_datetime(rows["review_answer_timestamp"])
+    ranked = rows.assign(__missing=ts.isna(), __ts=ts).sort_values(
+        ["__missing", "__ts", "review_id"], ascending=[True, False, True], kind="mergesort")
+    return ranked.iloc[0].drop(["__missing", "__ts"]).to_dict()
+
+
 def _plain(value):
     """A state value as a plain Python object (NaN and NaT become None)."""
     if value is None or (not isinstance(value, (str, bytes)) and pd.isna(value)):
@@ -65,17 +77,12 @@ def _plain(value):
 
 def _choose(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep the best review of one order; emit it when it changes, with the score it replaces."""
-    previous = None
-    if state.exists:
-        previous = dict(zip(STATE_STRUCT.fieldNames(), state.get))
-    best = previous
-    for pdf in batches:
-        for row in pdf.to_dict("records"):
-            if best is None or _rank_key(row) < _rank_key(best):
-                best = row
-    if best is previous:
+    previous = dict(zip(STATE_STRUCT.fieldNames(), state.get)) if state.exists else None
+    candidate = _best_of_batch(batches)
+    if candidate is None or (previous is not None and not _rank_key(candidate) < _rank_key(previous)):
         return
-    state.update(tuple(_plain(best[c]) for c in STATE_STRUCT.fieldNames()))
+    best = {c: _plain(candidate[c]) for c in STATE_STRUCT.fieldNames()}
+    state.update(tuple(best[c] for c in STATE_STRUCT.fieldNames()))
     out = {c: [best[c]] for c in STATE_STRUCT.fieldNames()}
     out["order_id"] = [key[0]]
     out["had_previous"] = [previous is not None]
@@ -83,6 +90,7 @@ def _choose(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
     frame = pd.DataFrame(out)[UPDATE_STRUCT.fieldNames()]
     frame["review_score"] = frame["review_score"].astype("Int16")
     frame["previous_score"] = frame["previous_score"].astype("Int16")
+    frame["review_answer_timestamp"] = pd.to_datetime(frame["review_answer_timestamp"])
     yield frame
 
 
