@@ -1,6 +1,7 @@
 """Text parsing, conforming and CSV round trips, checked against plain Python parsers."""
 
 import datetime as dt
+from decimal import Decimal
 import re
 
 import pytest
@@ -128,3 +129,34 @@ def test_repair_is_idempotent(spark):
     once = quality.repair_orphan_categories(products, spark.read.parquet(f"{root}/category_translation.parquet"))
     twice = quality.repair_orphan_categories(products, once)
     assert sorted(once.collect(), key=repr) == sorted(twice.collect(), key=repr)
+
+
+def test_export_values_convert_like_the_declared_types(spark):
+    # Made-up raw rows covering padded and unpadded times, leading zeros, rounding and overflow.
+    from reviewscope.plans.ingest import conform_schema
+    from reviewscope.schema import ORDER_ITEMS, SELLERS
+    sellers = spark.createDataFrame([("s1", "01310", "sp", "SP"), ("s2", "40.0", "sp", "ABC")],
+                                    ["seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"])
+    got = conform_schema(sellers, SELLERS).collect()
+    assert got[0].seller_zip_code_prefix == 1310 and got[0].error is None
+    assert got[1].seller_zip_code_prefix == 40 and got[1].error == "seller_state"
+    items = spark.createDataFrame(
+        [("o1", "1", "p", "s", "1/2/2018 3:04", "1.005", "0"), ("o1", "2", "p", "s", "01/02/2018 03:04", "100000.00", "1"),
+         ("o1", "3", "p", "s", "2018-01-02 03:04:00", "2", "x")],
+        ORDER_ITEMS.column_names)
+    rows = conform_schema(items, ORDER_ITEMS).collect()
+    assert {r.shipping_limit_date for r in rows} == {dt.datetime(2018, 1, 2, 3, 4)}
+    assert rows[0].price == Decimal("1.01") and rows[0].error is None
+    assert rows[1].price is None and rows[1].error == "price"
+    assert rows[2].error == "freight_value"
+
+
+def test_sao_paulo_midnight_stays_midnight(spark):
+    from reviewscope.functions.timeparse import parse_timestamp
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        df = spark.createDataFrame([("10/15/2017 0:00",)], "t string")
+        assert df.select(parse_timestamp("t").alias("p")).first().p == dt.datetime(2017, 10, 15, 0, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
