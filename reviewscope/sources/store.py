@@ -59,10 +59,11 @@ def store_bucketed(tables: dict[str, DataFrame], database: str, buckets: int) ->
     review, picking the primary payment and joining orders with their items,
     payments and reviews all run without a shuffle when the tables are read
     back through the catalog. Choose ``buckets`` so one bucket of the largest
-    table is a comfortable task (a few hundred MB).
+    table is a comfortable task (a few hundred MB). An existing table is never
+    replaced: storing into a database that already holds one fails.
     """
     for name, df in tables.items():
-        writer = df.write.mode("overwrite").format("parquet")
+        writer = df.write.mode("errorifexists").format("parquet")
         if name in ORDER_KEYED_TABLES:
             writer = writer.bucketBy(buckets, "order_id").sortBy("order_id")
         writer.saveAsTable(f"{database}.{name}")
