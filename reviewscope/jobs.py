@@ -7,10 +7,15 @@ as a lazy DataFrame; the caller decides whether to show, collect or store it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reviewscope.functions.metrics import is_negative
 from reviewscope.plans import analyses as A
+from reviewscope.plans import classifier, costs, estimates, geography, graph, ingest, quality
 from reviewscope.plans import relations as R
 from reviewscope.plans import synthesis as D
+from reviewscope.schema import LOAD_ORDER
+from reviewscope.sources.store import materialize
 from reviewscope.sources.tables import Marketplace
 
 
@@ -244,45 +249,38 @@ def factor_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Load checks over the stored tables
 
 def _stored(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    from reviewscope.schema import LOAD_ORDER
     m = _m(spark, tables_dir)
     return {s.name: m.table(s.name) for s in LOAD_ORDER}
 
 
 def not_null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL counts in every required column of the nine stored tables."""
-    from reviewscope.plans import quality
     return quality.not_null_violations(_stored(spark, tables_dir))
 
 
 def primary_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Primary key values held by more than one row."""
-    from reviewscope.plans import quality
     return quality.primary_key_violations(_stored(spark, tables_dir))
 
 
 def foreign_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Child values with no parent row over the seven declared references."""
-    from reviewscope.plans import quality
     return quality.foreign_key_violations(_stored(spark, tables_dir))
 
 
 def repair_orphan_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The category translation completed with the categories products use but it lacks."""
-    from reviewscope.plans import quality
     m = _m(spark, tables_dir)
     return quality.repair_orphan_categories(m.products, m.translation)
 
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows in each of the nine stored tables."""
-    from reviewscope.plans import quality
     return quality.table_row_counts(_stored(spark, tables_dir))
 
 
 def encoding_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three comments containing the letter ã, to show accented text survived loading."""
-    from reviewscope.plans import quality
     return quality.encoding_probe(_m(spark, tables_dir).reviews)
 
 
@@ -290,26 +288,21 @@ def encoding_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_landing_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The date and time text of a landing order batch parsed, with a count of failures."""
-    from reviewscope.plans import ingest
     return ingest.parse_landing_timestamps(_m(spark, tables_dir).table("landing_orders"))
 
 
 def conform_landing_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A landing order batch typed as stored orders, with the failing columns per row."""
-    from reviewscope.plans import ingest
     return ingest.conform_landing_orders(_m(spark, tables_dir).table("landing_orders"))
 
 
 def conform_landing_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A landing review batch typed as stored reviews, with the failing columns per row."""
-    from reviewscope.plans import ingest
     return ingest.conform_landing_reviews(_m(spark, tables_dir).table("landing_reviews"))
 
 
 def daily_review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch form of the streamed daily counts: reviews and negative reviews per answer day."""
-    from pyspark.sql import functions as F
-    from reviewscope.functions.metrics import is_negative
     reviews = _m(spark, tables_dir).reviews.filter(F.col("review_answer_timestamp").isNotNull())
     return (reviews.dropDuplicates(["review_id", "order_id"])
                    .groupBy(F.col("review_answer_timestamp").cast("date").alias("day"))
@@ -321,27 +314,23 @@ def daily_review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_buyers_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct buying persons per customer state among delivered orders."""
-    from reviewscope.plans import estimates
     m = _m(spark, tables_dir)
     return estimates.approx_distinct_buyers_by_state(m.orders, m.customers)
 
 
 def delivery_gap_quantiles_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile delivery gap per customer state."""
-    from reviewscope.plans import estimates
     m = _m(spark, tables_dir)
     return estimates.delivery_gap_quantiles_by_state(m.orders, m.customers)
 
 
 def linked_review_order_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders linked, directly or through chains, by shared review ids, with group id and size."""
-    from reviewscope.plans import graph
     return graph.linked_review_order_groups(_m(spark, tables_dir).reviews)
 
 
 def negative_review_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows of dated reviewed orders for the negative-review model."""
-    from reviewscope.plans import classifier
     m = _m(spark, tables_dir)
     return classifier.negative_review_examples(m.facts, m.orders, m.customers, m.primary, m.items,
                                                m.products, m.translation)
@@ -353,8 +342,6 @@ def negative_review_classifier(spark: SparkSession, tables_dir: str, model_dir:
     With ``model_dir``, the fitted pipeline is stored there for reuse and the
     test ROC AUC is stored beside it in ``<model_dir>/metrics``.
     """
-    from reviewscope.plans import classifier
-    from reviewscope.sources.store import materialize
     examples = materialize(negative_review_examples(spark, tables_dir))
     model = classifier.train_negative_review_model(examples)
     scored = materialize(classifier.score_orders(model, examples))
@@ -368,7 +355,6 @@ def negative_review_classifier(spark: SparkSession, tables_dir: str, model_dir:
 
 def negative_rate_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Negative-review rate by distance band between customer and farthest seller."""
-    from reviewscope.plans import geography
     m = _m(spark, tables_dir)
     return geography.negative_rate_by_distance(m.facts, m.customers, m.sellers, m.items,
                                                R.zip_centroids(m.geolocation))
@@ -376,7 +362,6 @@ def negative_rate_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def negative_rate_by_freight_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Negative-review rate by freight share of the order value."""
-    from reviewscope.plans import costs
     m = _m(spark, tables_dir)
     return costs.negative_rate_by_freight_share(m.facts, m.items)
 

@@ -160,3 +160,10 @@ def test_sao_paulo_midnight_stays_midnight(spark):
         assert df.select(parse_timestamp("t").alias("p")).first().p == dt.datetime(2017, 10, 15, 0, 0)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_second_sixty_is_not_the_next_minute(spark):
+    from reviewscope.functions.timeparse import parse_timestamp
+    df = spark.createDataFrame([("2018-01-01 00:00:60",), ("2018-01-01 00:00:59",)], "t string")
+    got = [r.p for r in df.select(parse_timestamp("t").alias("p")).collect()]
+    assert got == [None, dt.datetime(2018, 1, 1, 0, 0, 59)]
