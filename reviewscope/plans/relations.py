@@ -102,11 +102,12 @@ def order_seller_pairs(on_time: DataFrame, items: DataFrame) -> DataFrame:
 def category_labels(products: DataFrame, translation: DataFrame) -> DataFrame:
     """``product_id`` with its category label: English name, else source name, else ``uncategorized``.
 
-    The translation is a fixed lookup list and is broadcast.
+    The translation is a short lookup list; Spark broadcasts it when its
+    measured size is under the broadcast threshold and shuffles otherwise.
     """
     names = translation.select("product_category_name", "product_category_name_english")
     return (products.select("product_id", "product_category_name")
-                    .join(F.broadcast(names), "product_category_name", "left")
+                    .join(names, "product_category_name", "left")
                     .select("product_id",
                             F.coalesce("product_category_name_english", "product_category_name",
                                        F.lit(UNCATEGORIZED)).alias("category")))

@@ -24,7 +24,7 @@ def category_coverage(products: DataFrame, translation: DataFrame) -> DataFrame:
     named = (translation.filter(F.col("product_category_name_english").isNotNull())
                         .select("product_category_name").distinct()
                         .withColumn("__translated", F.lit(True)))
-    p = products.select("product_category_name").join(F.broadcast(named), "product_category_name", "left")
+    p = products.select("product_category_name").join(named, "product_category_name", "left")
     totals = p.agg(
         F.count(F.lit(1)).alias("all"),
         F.count_if(F.col("__translated")).alias("translated"),
