@@ -372,6 +372,12 @@ def seller_late_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.seller_late_share(m.facts, m.items)
 
 
+def seller_state_late_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per route (seller state to customer state) with 30+ dated reviewed orders: late share and negative rate."""
+    m = _m(spark, tables_dir)
+    return A.seller_state_late_share(m.facts, m.items, m.sellers, m.customers)
+
+
 def repeat_buyer_negative_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Second-order negative rate of repeat buyers, split by whether their first order was negative."""
     m = _m(spark, tables_dir)

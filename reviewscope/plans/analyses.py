@@ -269,6 +269,36 @@ def seller_late_share(facts: DataFrame, items: DataFrame, min_orders: int = 30,
              .orderBy(F.col("late_share").desc(), F.col("seller_id").asc_nulls_last()))
 
 
+def seller_state_late_share(facts: DataFrame, items: DataFrame, sellers: DataFrame, customers: DataFrame,
+                            min_orders: int = 30, negative_max: int = NEGATIVE_MAX) -> DataFrame:
+    """Late share and negative rate per shipping route (seller state to customer state).
+
+    Over dated reviewed orders, an order counts once for each distinct route
+    among its items; orders whose customer or sellers are unknown drop out,
+    and routes under ``min_orders`` orders are dropped. Shows which routes
+    miss the promised date and whether their buyers rate them down for it.
+    A route holding most orders is combined map-side before its shuffle.
+    Late share descending, ties by seller state then customer state (NULL last).
+    """
+    seller_states = (items.select("order_id", "seller_id").distinct()
+                          .join(sellers.select("seller_id", "seller_state"), "seller_id"))
+    routes = (facts.select("order_id", "customer_id", "review_score", "expectation_gap")
+                   .join(customers.select("customer_id", "customer_state"), "customer_id")
+                   .join(seller_states, "order_id")
+                   .select("order_id", "seller_state", "customer_state", "review_score", "expectation_gap")
+                   .distinct())
+    g = routes.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.count_if(F.col("expectation_gap") > 0).alias("late_orders"),
+        F.count_if(is_negative(negative_max=negative_max)).alias("negative_orders"))
+    return (g.filter(F.col("total_orders") >= min_orders)
+             .select("seller_state", "customer_state", "total_orders",
+                     pct("late_orders", "total_orders").alias("late_share"),
+                     pct("negative_orders", "total_orders").alias("negative_rate"))
+             .orderBy(F.col("late_share").desc(), F.col("seller_state").asc_nulls_last(),
+                      F.col("customer_state").asc_nulls_last()))
+
+
 def repeat_buyer_negative_rate(reviewed: DataFrame, customers: DataFrame,
                                negative_max: int = NEGATIVE_MAX) -> DataFrame:
     """Does a negative first order make a person's second order more often negative?

@@ -12,7 +12,7 @@ ORDERED = {
     "negative_rate_by_payment", "average_gap_by_payment", "payment_outliers", "late_share_by_payment",
     "encoding_probe", "daily_review_counts", "factor_ranking", "delivery_signal_comparison",
     "negative_rate_by_distance", "negative_rate_by_freight_share",
-    "seller_late_share", "repeat_buyer_negative_rate", "cancellation_share_by_state",
+    "seller_late_share", "seller_state_late_share", "repeat_buyer_negative_rate", "cancellation_share_by_state",
 }
 
 
