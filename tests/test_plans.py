@@ -9,7 +9,8 @@ from tests.conftest import tables_dir
 
 BATCH = ["monthly_negative_rate", "negative_rate_by_gap", "state_outliers", "seller_outliers",
          "category_outliers", "payment_outliers", "late_share_by_payment", "factor_ranking",
-         "flagged_impact", "population_funnel", "zip_centroids", "order_totals"]
+         "flagged_impact", "population_funnel", "zip_centroids", "order_totals", "seller_late_share",
+         "seller_state_late_share"]
 
 
 def _plan(df) -> str:
@@ -42,6 +43,16 @@ def test_hot_keys_are_reduced_before_their_shuffle(spark):
     assert re.search(r"hashpartitioning\(order_id#\d+, seller_id#\d+", pairs)
 
 
+def test_routes_are_counted_map_side_and_deduplicated_without_a_shuffle(spark):
+    plan = _plan(jobs.seller_state_late_share(spark, tables_dir("sf0.001")))
+    # A route holding most orders sends one partial count per map task, not its rows.
+    partial = re.search(r"Exchange hashpartitioning\(seller_state#\d+, customer_state#\d+, \d+\).*\n"
+                        r".*HashAggregate\(keys=\[seller_state#\d+, customer_state#\d+\], functions=\[partial_count", plan)
+    assert partial
+    # The distinct routes of an order are found within the order's join partition.
+    assert not re.search(r"Exchange hashpartitioning\(review_score", plan)
+
+
 def test_bucketed_order_tables_join_without_shuffle(spark):
     import uuid
 
