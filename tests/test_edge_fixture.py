@@ -11,7 +11,8 @@ import pytest
 
 from reviewscope.plans import analyses as A
 from reviewscope.plans import relations as R
-from reviewscope.schema import CATEGORY_TRANSLATION, CUSTOMERS, ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS, ORDERS, PRODUCTS
+from reviewscope.schema import (CATEGORY_TRANSLATION, CUSTOMERS, ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS, ORDERS,
+                                PRODUCTS, SELLERS)
 
 
 def t(md, hm="00:00"):
@@ -47,6 +48,7 @@ REVIEWS_ROWS = [  # review, order, score, answered
 PAYMENTS_ROWS = [("o1", 1, "credit_card"), ("o2", 2, "voucher"), ("o2", 3, "credit_card"), ("o3", 1, "boleto"),
                  ("o4", 1, "credit_card"), ("o5", 1, "boleto"), ("o6", 1, "credit_card"), ("o7", 1, "credit_card"),
                  ("o8", 1, "voucher"), ("o10", 1, "credit_card"), ("o11", 1, "boleto")]
+SELLER_STATES = [("s1", "XX"), ("s2", "XX"), ("s3", "YY")]
 ITEMS_ROWS = [("o1", "p1", "s1"), ("o1", "p1", "s1"), ("o2", "p1", "s1"), ("o2", "p2", "s2"), ("o3", "p1", "s1"),
               ("o4", "p2", "s2"), ("o5", "p2", "s2"), ("o6", "p1", "s1"), ("o7", "p1", "s1"), ("o8", "p1", "s1"),
               ("o9", "p3", "s3"), ("o11", "p1", "s1")]
@@ -67,12 +69,13 @@ def fx(spark):
     products = spark.createDataFrame([("p1", "brinquedos", *[None] * 7), ("p2", "jogos", *[None] * 7),
                                       ("p3", None, *[None] * 7)], PRODUCTS.struct)
     translation = spark.createDataFrame([("brinquedos", "toys"), ("jogos", None)], CATEGORY_TRANSLATION.struct)
+    seller_table = spark.createDataFrame([(sid, 1000, "city", st) for sid, st in SELLER_STATES], SELLERS.struct)
     reviewed = R.reviewed_orders(orders, reviews)
     facts = R.delivery_facts(reviewed)
     on_time = R.on_time_orders(facts)
     primary = R.primary_payments(payments)
     return {
-        "orders": orders, "customers": customers, "reviews": reviews, "payments": payments, "reviewed": reviewed,
+        "orders": orders, "customers": customers, "items": items, "seller_table": seller_table, "reviews": reviews, "payments": payments, "reviewed": reviewed,
         "facts": facts, "on_time": on_time, "primary": primary, "paid": R.payment_facts(facts, primary),
         "sellers": R.order_seller_pairs(on_time, items),
         "categories": R.order_category_pairs(on_time, items, products, translation),
@@ -91,45 +94,45 @@ def M(m):
     return dt.date(2021, m, 1)
 
 
-def test_a1_calendar_includes_canceled_months(fx):
+def test_monthly_calendar_includes_canceled_months(fx):
     assert rows(A.monthly_negative_rate(fx["orders"], fx["reviewed"])) == [
         (M(1), 3, 2, D("66.67")), (M(2), 0, 0, D("0.00")), (M(3), 6, 3, D("50.00")), (M(4), 0, 0, D("0.00"))]
 
 
-def test_a2_latest_review_wins(fx):
+def test_score_distribution_uses_the_latest_review(fx):
     assert rows(A.score_distribution(fx["reviewed"])) == [
         (1, 2, D("22.22")), (2, 3, D("33.33")), (3, 1, D("11.11")), (4, 1, D("11.11")), (5, 2, D("22.22"))]
 
 
-def test_a3_gap_buckets(fx):
+def test_negative_rate_by_gap_buckets(fx):
     assert rows(A.negative_rate_by_gap(fx["facts"])) == [
         ("Early", 3, D("0.00")), ("On time", 1, D("100.00")), ("Late 1-3 days", 1, D("100.00")),
         ("Late 8-14 days", 1, D("100.00")), ("Late 15+ days", 2, D("50.00"))]
 
 
-def test_a4_duration_buckets(fx):
+def test_negative_rate_by_duration_buckets(fx):
     assert rows(A.negative_rate_by_duration(fx["facts"])) == [
         ("0-7 days", 3, D("0.00")), ("8-14 days", 2, D("100.00")), ("15-21 days", 1, D("0.00")),
         ("22-30 days", 1, D("100.00")), ("30+ days", 1, D("100.00"))]
 
 
-def test_a5_null_gap_is_not_late(fx):
+def test_monthly_late_share_treats_a_null_gap_as_not_late(fx):
     assert rows(A.monthly_late_share(fx["facts"])) == [(M(1), 3, D("33.33"), D("66.67")),
                                                        (M(3), 5, D("40.00"), D("40.00"))]
 
 
-def test_a6_states(fx):
+def test_state_outliers_against_the_pooled_rate(fx):
     assert rows(A.state_outliers(fx["on_time"], fx["customers"], min_orders=1)) == [
         ("AA", 2, 1, D("50.00"), D("25.00"), "Above threshold"), ("BB", 2, 0, D("0.00"), D("25.00"), "Normal")]
 
 
-def test_a7_sellers_exactly_on_the_threshold(fx):
+def test_seller_outliers_exactly_on_the_threshold(fx):
     assert rows(A.seller_outliers(fx["sellers"], min_orders=1)) == [
         ("s2", 1, 1, D("100.00"), D("50.00"), 50.0, "Normal"), ("s1", 2, 1, D("50.00"), D("50.00"), 50.0, "Normal"),
         ("s3", 1, 0, D("0.00"), D("50.00"), 50.0, "Normal")]
 
 
-def test_a8_categories_flag_on_rounded_baseline(fx):
+def test_category_outliers_flag_on_the_rounded_baseline(fx):
     assert rows(A.category_outliers(fx["categories"], min_orders=1)) == [
         ("jogos", 1, 1, D("100.00"), D("33.33"), "Above threshold"),
         ("toys", 2, 1, D("50.00"), D("33.33"), "Above threshold"),
@@ -142,12 +145,12 @@ def test_default_cutoffs_return_nothing(fx):
     assert rows(A.category_outliers(fx["categories"])) == []
 
 
-def test_a9_a10_payments_missing(fx):
+def test_orders_missing_first_or_any_payment(fx):
     assert rows(A.orders_missing_first_payment(fx["orders"], fx["payments"])) == [(2,)]
     assert rows(A.orders_without_payment(fx["orders"], fx["payments"])) == [(1,)]
 
 
-def test_a11_to_a14_payment_analyses(fx):
+def test_payment_mix_rates_gaps_and_outliers(fx):
     assert rows(A.payment_mix(fx["paid"])) == [("credit_card", 4, D("57.14")), ("boleto", 2, D("28.57")),
                                               ("voucher", 1, D("14.29"))]
     assert rows(A.negative_rate_by_payment(fx["paid"])) == [("boleto", 2, D("100.00")), ("voucher", 1, D("100.00")),
@@ -158,11 +161,19 @@ def test_a11_to_a14_payment_analyses(fx):
                                                    ("credit_card", 2, D("0.00"), D("33.33"), "Normal")]
 
 
-def test_a15_unreviewed_orders_count(fx):
+def test_late_share_by_payment_counts_unreviewed_orders(fx):
     assert rows(A.late_share_by_payment(fx["orders"], fx["primary"])) == [
         ("boleto", 2, D("100.00")), ("voucher", 2, D("50.00")), ("credit_card", 4, D("25.00"))]
 
 
-def test_a16_a17(fx):
+def test_repeat_purchase_rate_and_shared_review_ids(fx):
     assert rows(A.repeat_purchase_rate(fx["orders"], fx["customers"])) == [(D("11.11"),)]
     assert rows(A.shared_review_ids(fx["reviews"])) == [("r7", 2)]
+
+
+def test_seller_state_late_share_counts_an_order_once_per_route(fx):
+    # o2's two sellers share a state; o10 has no items and drops out.
+    got = rows(A.seller_state_late_share(fx["facts"], fx["items"], fx["seller_table"], fx["customers"], min_orders=1))
+    assert got == [("XX", "BB", 3, D("100.00"), D("100.00")), ("XX", "AA", 3, D("0.00"), D("33.33")),
+                   ("YY", "BB", 1, D("0.00"), D("0.00"))]
+    assert rows(A.seller_state_late_share(fx["facts"], fx["items"], fx["seller_table"], fx["customers"])) == []
