@@ -93,7 +93,12 @@ def segment_lift(states: DataFrame, categories: DataFrame, payments: DataFrame)
 
 def _flag_summary(factor: str, result: DataFrame, volume: str, keyed: DataFrame, key: str,
                   segment: str) -> DataFrame:
-    """evaluated/flagged/segment_orders of one outlier result, plus distinct orders behind its flags."""
+    """evaluated/flagged/segment_orders of one outlier result, plus distinct orders behind its flags.
+
+    The result is read twice (its flags and its summary), so it is stored once;
+    it has one row per segment.
+    """
+    result = materialize(result)
     flagged = result.filter(F.col("status") == ABOVE).select(F.col(segment).alias("__seg"))
     behind = keyed.join(flagged, keyed[key].eqNullSafe(flagged["__seg"]), "left_semi")
     distinct_orders = behind.select("order_id").distinct().agg(F.count(F.lit(1))).scalar()
