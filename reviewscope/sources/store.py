@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,6 +30,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path beside the checkpoints, on shared storage, that nothing uses yet."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def spool(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a new Parquet folder beside the checkpoints and read it back.
+
+    Like :func:`materialize`, but later reads skip unused columns and the
+    planner knows the real size.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, "spool")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
