@@ -18,13 +18,13 @@ from reviewscope.sources.store import spool
 TextFunction = Callable[[pa.RecordBatch], list[pa.Array]]
 
 
-def map_texts(df: DataFrame, text: str, added: str, function: TextFunction) -> DataFrame:
-    """Replace column ``text`` by the columns that ``function`` makes from each batch.
+def map_texts(df: DataFrame, text: str, added: str, function: TextFunction, keep: bool = False) -> DataFrame:
+    """Replace column ``text`` by the columns that ``function`` makes from each batch, or add them to it (``keep``).
 
     ``added`` declares the new columns as a DDL string. Batches are cut to a
     bounded size of text first; every text stays whole.
     """
-    kept = [name for name in df.columns if name != text]
+    kept = [name for name in df.columns if keep or name != text]
     schema = StructType([df.schema[name] for name in kept] + StructType.fromDDL(added).fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

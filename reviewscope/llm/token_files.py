@@ -59,7 +59,8 @@ def encode_block(codes: np.ndarray, frequency: np.ndarray, start: np.ndarray) ->
         full = x >= f << np.uint64(63 - TABLE_BITS)
         emitted.append(x[full].astype("<u4"))
         x = np.where(full, x >> _WORD, x)
-        state[:len(code)] = ((x // f) << _BITS) + x % f + start[code]
+        whole = x // f
+        state[:len(code)] = (whole << _BITS) + (x - whole * f) + start[code]
     return state, np.concatenate(emitted[::-1]) if emitted else np.zeros(0, "<u4")
 
 
@@ -81,8 +82,11 @@ def decode_block(n: int, state: np.ndarray, words: np.ndarray, frequency: np.nda
 
 def _segment(ids: np.ndarray) -> dict:
     """The coded columns of one segment."""
-    symbols, codes, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    frequency = frequencies(counts).astype(np.uint64)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    frequency = frequencies(counts[symbols]).astype(np.uint64)
+    counts[symbols] = np.arange(len(symbols))
+    codes = counts.astype(np.int32)[ids]
     start = np.cumsum(frequency) - frequency
     blocks = []
     for at in range(0, len(codes), BLOCK_TOKENS):
