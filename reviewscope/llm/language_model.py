@@ -169,7 +169,7 @@ def fit_weights(cells: np.ndarray, times: np.ndarray, rounds: int = 200) -> np.n
     for _ in range(rounds):
         share = weights[bucket] * ratio
         share *= (times / share.sum(1))[:, None]
-        new = np.stack([np.bincount(bucket, share[:, k], _BUCKETS) for k in range(3)], axis=1)
+        new = np.stack([np.bincount(bucket, share[:, k], _BUCKETS) for k in range(3)], axis=1).astype(float)
         new += weights[0] * 1e-3 + 1e-3 * np.array([0, 0, 1.0])  # unseen buckets and words keep some weight
         new /= new.sum(1, keepdims=True)
         done = np.abs(new - weights).max() < 1e-7
