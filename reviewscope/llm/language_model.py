@@ -4,89 +4,38 @@ A word's probability mixes its maximum-likelihood estimates after the previous
 word, on its own, and as any word. The weights depend on how often the previous
 word was seen, and are learned by expectation-maximisation on counts from which
 the document at hand has been deleted.
-
-Texts stay in chunks. A chunk sends its distinct words and pairs, packed, to the
-tasks that add up their counts, and gets back the totals in the same order.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewscope.llm.words import Texts, hash_runs, mix, slices
+from reviewscope.llm.chunks import chunk_texts, joined_totals, pack, rows_of, text_chunks, total_counts, unpack
+from reviewscope.llm.words import hash_runs, mix
 from reviewscope.sources.store import spool
 
-#: Distinct words and pairs are counted in tasks of about so many tokens.
-PART_TOKENS = 2_000_000
 _END = np.uint64(0x5851F42D4C957F2D)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BUCKETS, _LEVELS, _FINE = 32, 128, 4
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Compress 64-bit numbers, equal bytes of all numbers together."""
-    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
-    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True) if len(values) else b""
-
-
-def unpack(packed: bytes, n: int) -> np.ndarray:
-    if not n:
-        return np.zeros(0, np.uint64)
-    planes = np.frombuffer(pa.decompress(packed, 8 * n, codec="zstd"), np.uint8).reshape(8, n)
-    return np.ascontiguousarray(planes.T).reshape(-1).view("<u8")
-
-
-def _chunks(documents: DataFrame) -> DataFrame:
-    """Whole texts in chunks of some megabytes, compressed."""
-    fields = pa.schema([("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held", pa.list_(pa.bool_())),
-                        ("sizes", pa.list_(pa.int64())), ("n_tokens", pa.int64()), ("data", pa.binary())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, held, size = TaskContext.get().partitionId() << 32, [], 0
-
-        def flush() -> pa.RecordBatch:
-            table = pa.Table.from_batches(held).combine_chunks()
-            texts = Texts(table.column("text"), lower=True)
-            row = {"chunk": number, "doc_ids": table.column("doc_id").to_pylist(), "held": table.column("held").to_pylist(),
-                   "sizes": np.diff(texts.bounds), "n_tokens": len(texts.words()[0]) + len(texts),
-                   "data": pa.compress(texts.data.tobytes(), codec="zstd", asbytes=True) if len(texts.data) else b""}
-            return pa.RecordBatch.from_pylist([row], schema=fields)
-
-        for batch in batches:
-            for part in slices(batch, "text"):
-                held.append(part)
-                size += part.column("text").nbytes
-                if size >= 8 << 20:
-                    yield flush()
-                    number, held, size = number + 1, [], 0
-        if held:
-            yield flush()
-
-    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
-    rows = documents.select("doc_id", "text", F.coalesce(fold == 1, F.lit(False)).alias("held"))
-    return rows.mapInArrow(run, "chunk long, doc_ids array<long>, held array<boolean>, sizes array<long>, n_tokens long, data binary")
-
-
 class Chunk:
     """The tokens of a chunk: words, then one end for each text."""
 
     def __init__(self, row: dict):
-        bounds = np.cumsum([0, *row["sizes"]])
-        texts = Texts(pa.array([], pa.large_binary()))
-        texts.bounds = bounds
-        texts.data = np.frombuffer(pa.decompress(row["data"], int(bounds[-1]), codec="zstd"), np.uint8) if bounds[-1] else np.zeros(0, np.uint8)
+        texts = chunk_texts(row, lower=True)
         starts, ends, before = texts.words()
         words = np.insert(hash_runs(texts.data, starts, ends), before[1:], _END)
         self.bounds = before + np.arange(len(before))
         self.sizes = np.diff(self.bounds)
         self.text = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        self.held = np.array(row["held"], bool)
+        self.held = np.array([x is not None and zlib.crc32(str(x).encode()) % 5 == 1 for x in row["doc_ids"]], bool)
         grams = np.concatenate([words & ~np.uint64(1), mix(self.previous(words) * _ODD + words) | np.uint64(1)])
         #: Distinct words (even) and pairs (odd) in ascending order, and the place there of each token's word and pair.
         self.grams, place = np.unique(grams, return_inverse=True)
@@ -98,56 +47,16 @@ class Chunk:
         out[self.bounds[:-1]] = values[self.bounds[1:] - 1]
         return out
 
-    def parts(self, parts: int) -> tuple[np.ndarray, np.ndarray]:
-        """The parts that count the grams, and where each part's grams start."""
-        part = ((self.grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-        return np.unique(part, return_index=True)
-
     def within_text(self, place: np.ndarray) -> np.ndarray:
         """How often each token's gram occurs in its own text."""
         _, which, times = np.unique(self.text * len(self.grams) + place, return_inverse=True, return_counts=True)
         return times[which]
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            yield {name: batch.column(name)[i].as_py() for name in batch.schema.names}
-
-
-def _totals(chunks: DataFrame, parts: int) -> DataFrame:
-    """For each chunk and part, the training counts of the chunk's grams in order; one row of a part has its sums."""
-    sent = pa.schema([("part", pa.int64()), ("chunk", pa.int64()), ("n", pa.int64()), ("grams", pa.binary()), ("counts", pa.binary())])
-    back = pa.schema([("chunk", pa.int64()), ("part", pa.int64()), ("n", pa.int64()), ("totals", pa.binary()),
-                      ("train_tokens", pa.int64()), ("train_words", pa.int64())])
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            chunk = Chunk(row)
-            learned = ~chunk.held[chunk.text]
-            counts = np.bincount(np.concatenate([chunk.word[learned], chunk.pair[learned]]), minlength=len(chunk.grams))
-            part, first = chunk.parts(parts)
-            edges = [*first.tolist(), len(chunk.grams)]
-            yield pa.RecordBatch.from_pylist(
-                [{"part": p, "chunk": row["chunk"], "n": b - a, "grams": pack(np.diff(chunk.grams[a:b], prepend=np.uint64(0))), "counts": pack(counts[a:b])}
-                 for p, a, b in zip(part.tolist(), edges, edges[1:])], schema=sent)
-
-    def add(table: pa.Table) -> pa.Table:
-        rows = table.select(["part", "chunk", "n"]).to_pylist()
-        grams = np.concatenate([np.cumsum(unpack(x.as_py(), r["n"]), dtype=np.uint64) for r, x in zip(rows, table.column("grams"))])
-        counts = np.concatenate([unpack(x.as_py(), r["n"]) for r, x in zip(rows, table.column("counts"))])
-        distinct, which = np.unique(grams, return_inverse=True)
-        total = np.zeros(len(distinct), np.int64)
-        np.add.at(total, which, counts.astype(np.int64))
-        words = total[distinct & np.uint64(1) == 0]
-        edges = np.cumsum([0, *[r["n"] for r in rows]])
-        return pa.Table.from_pylist(
-            [{"chunk": r["chunk"], "part": r["part"], "n": r["n"], "totals": pack(total[which[a:b]]),
-              "train_tokens": 0 if a else int(words.sum()), "train_words": 0 if a else int((words > 0).sum())}
-             for r, a, b in zip(rows, edges.tolist(), edges[1:].tolist())], schema=back)
-
-    grams = chunks.select("chunk", "held", "sizes", "data").mapInArrow(send, "part long, chunk long, n long, grams binary, counts binary")
-    return grams.groupBy("part").applyInArrow(add, "chunk long, part long, n long, totals binary, train_tokens long, train_words long")
+def _training_counts(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    chunk = Chunk(row)
+    learned = ~chunk.held[chunk.text]
+    return chunk.grams, np.bincount(np.concatenate([chunk.word[learned], chunk.pair[learned]]), minlength=len(chunk.grams))
 
 
 def _bucket(context: np.ndarray) -> np.ndarray:
@@ -185,10 +94,9 @@ def _counted(chunks: DataFrame, totals: DataFrame, tokens: int, words: int) -> D
                         ("word", pa.binary()), ("pair", pa.binary()), ("cells", pa.list_(pa.struct([("cell", pa.int64()), ("times", pa.int64())])))])
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        row = next(_rows(left.to_batches()))
+        row = next(rows_of(left.to_batches()))
         chunk = Chunk(row)
-        found = sorted(right.to_pylist(), key=lambda r: r["part"])
-        total = np.concatenate([unpack(r["totals"], r["n"]) for r in found]).astype(np.int64)
+        total = joined_totals(right)
         word, pair = total[chunk.word], total[chunk.pair]
         learned = ~chunk.held[chunk.text]
         own = chunk.within_text(chunk.word)
@@ -198,10 +106,10 @@ def _counted(chunks: DataFrame, totals: DataFrame, tokens: int, words: int) -> D
         alone = others[learned] / max(tokens, 1)
         cell = (_bucket(context) * _LEVELS + _level(seen * (words + 1))) * _LEVELS + _level(alone * (words + 1))
         cells, times = np.unique(cell, return_counts=True)
-        return pa.Table.from_pylist([{"doc_ids": row["doc_ids"], "held": row["held"], "sizes": chunk.sizes, "word": pack(word), "pair": pack(pair),
+        return pa.Table.from_pylist([{"doc_ids": row["doc_ids"], "held": chunk.held, "sizes": chunk.sizes, "word": pack(word), "pair": pack(pair),
                                       "cells": [{"cell": c, "times": n} for c, n in zip(cells.tolist(), times.tolist())]}], schema=fields)
 
-    return (chunks.select("chunk", "doc_ids", "held", "sizes", "data").groupBy("chunk")
+    return (chunks.groupBy("chunk")
                   .cogroup(totals.select("chunk", "part", "n", "totals").groupBy("chunk"))
                   .applyInArrow(run, "doc_ids array<long>, held array<boolean>, sizes array<long>, word binary, pair binary, "
                                      "cells array<struct<cell: long, times: long>>"))
@@ -215,17 +123,16 @@ def score_texts(documents: DataFrame) -> DataFrame:
     are empty and have one token, the end. Columns other than ``doc_id`` and
     ``text`` play no part.
     """
-    chunks = spool(_chunks(documents))
-    n = chunks.agg(F.sum("n_tokens")).first()[0] or 0
-    totals = spool(_totals(chunks, max(1, -(-n // PART_TOKENS))))
-    tokens, words = (x or 0 for x in totals.agg(F.sum("train_tokens"), F.sum("train_words")).first())
+    chunks = text_chunks(documents)
+    totals = total_counts(chunks, _training_counts)
+    tokens, words = (x or 0 for x in totals.agg(F.sum("even_total"), F.sum("even_items")).first())
     counted = spool(_counted(chunks, totals, tokens, words))
     cells = counted.select(F.explode("cells").alias("c")).groupBy("c.cell").agg(F.sum("c.times")).collect()  # at most one for each cell
     cells = np.array(cells, np.int64).reshape(-1, 2)
     weights = fit_weights(cells[:, 0], cells[:, 1])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
+        for row in rows_of(batches):
             size = np.array(row["sizes"])
             ends = np.cumsum(size)
             word, pair = (unpack(row[name], int(ends[-1])).astype(np.int64) for name in ("word", "pair"))

@@ -40,6 +40,13 @@ class Texts:
         if lower:
             self.data = _LOWER[self.data]
 
+    @classmethod
+    def from_bytes(cls, data: np.ndarray, bounds: np.ndarray, lower: bool = False) -> Texts:
+        """Texts that lie in ``data`` one after the other."""
+        texts = cls.__new__(cls)
+        texts.data, texts.bounds = _LOWER[data] if lower else data, bounds.astype(np.int64)
+        return texts
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
