@@ -1,41 +1,22 @@
-"""Connected groups of orders that share review ids.
-
-Orders and review ids form a bipartite graph. Labels start as each order's
-own id and spread by minimum across shared reviews until no label changes;
-every order then carries the smallest order id of its group. Each round is
-two grouped minimums and two joins, and the round count grows with the
-longest chain, not with the data. Labels are checkpointed every round so the
-lineage stays short and a lost executor recomputes one round at most.
-"""
+"""Connected groups of orders that share review ids."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewscope.sources.store import materialize
+from reviewscope.operators.components import connected_components
 
 
-def linked_review_order_groups(reviews: DataFrame, max_rounds: int = 100) -> DataFrame:
+def linked_review_order_groups(reviews: DataFrame) -> DataFrame:
     """Orders in groups of two or more linked by shared review ids, with the group's smallest order id and size.
 
-    Raises if labels have not settled after ``max_rounds`` rounds rather than
-    returning partial groups.
+    Chains may have any length: each shared review links its orders to the
+    smallest of them, and the links are followed to the end.
     """
     pairs = reviews.select("review_id", "order_id").distinct()
-    shared = (pairs.groupBy("review_id").agg(F.count(F.lit(1)).alias("n"))
-                   .filter(F.col("n") >= 2).select("review_id"))
-    edges = materialize(pairs.join(shared, "review_id", "left_semi"))
-    labels = materialize(edges.select("order_id").distinct().withColumn("group_id", F.col("order_id")))
-    for _ in range(max_rounds):
-        by_review = edges.join(labels, "order_id").groupBy("review_id").agg(F.min("group_id").alias("g"))
-        spread = (edges.join(by_review, "review_id").groupBy("order_id").agg(F.min("g").alias("g")))
-        updated = materialize(
-            labels.join(spread, "order_id")
-                  .select("order_id", F.least("group_id", "g").alias("group_id"),
-                          (F.col("g") < F.col("group_id")).alias("changed")))
-        labels = updated.select("order_id", "group_id")
-        if updated.filter("changed").isEmpty():
-            sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-            return labels.join(sizes, "group_id").select("order_id", "group_id", "group_size")
-    raise RuntimeError(f"review groups did not settle in {max_rounds} rounds")
+    smallest = pairs.groupBy("review_id").agg(F.min("order_id").alias("b"))
+    edges = pairs.join(smallest, "review_id").select(F.col("order_id").alias("a"), "b")
+    labels = connected_components(edges).select(F.col("node").alias("order_id"), F.col("component").alias("group_id"))
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select("order_id", "group_id", "group_size")

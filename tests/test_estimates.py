@@ -98,3 +98,11 @@ def test_classifier_beats_chance(spark):
     assert scored.filter("label = 1").count() >= 100
     assert classifier.test_auc(scored) >= 0.60
     assert scored.filter("p_negative < 0 or p_negative > 1").count() == 0
+
+
+def test_long_chains_of_shared_reviews_are_one_group(spark):
+    from reviewscope.plans.graph import linked_review_order_groups
+    chain = [(f"r{i}", f"o{i + k:03d}") for i in range(300) for k in (0, 1)]
+    df = spark.createDataFrame(chain + [("alone", "x1"), ("pair", "y1"), ("pair", "y2")], "review_id string, order_id string")
+    groups = {(r.group_id, r.group_size) for r in linked_review_order_groups(df).collect()}
+    assert groups == {("o000", 301), ("y1", 2)}
