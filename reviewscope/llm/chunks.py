@@ -19,6 +19,8 @@ from reviewscope.llm.words import Texts, slices
 from reviewscope.sources.store import spool
 
 CHUNK_BYTES = 8 << 20
+#: After so many texts a chunk ends too; a batch more still leaves a text's number below 2 ** 21.
+CHUNK_ROWS = 1 << 20
 #: The items of about so many bytes of text are counted in one task.
 PART_BYTES = 12 << 20
 
@@ -41,7 +43,7 @@ def text_chunks(documents: DataFrame) -> DataFrame:
     fields = pa.schema([("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("n_bytes", pa.int64()), ("data", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, held, size = TaskContext.get().partitionId() << 32, [], 0
+        number, held, size, rows = TaskContext.get().partitionId() << 20, [], 0, 0
 
         def flush() -> pa.RecordBatch:
             table = pa.Table.from_batches(held).combine_chunks()
@@ -54,10 +56,10 @@ def text_chunks(documents: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 held.append(part)
-                size += part.column("text").nbytes
-                if size >= CHUNK_BYTES:
+                size, rows = size + part.column("text").nbytes, rows + part.num_rows
+                if size >= CHUNK_BYTES or rows >= CHUNK_ROWS:
                     yield flush()
-                    number, held, size = number + 1, [], 0
+                    number, held, size, rows = number + 1, [], 0, 0
         if held:
             yield flush()
 

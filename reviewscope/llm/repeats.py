@@ -26,6 +26,8 @@ LENGTH, SYMBOL = 100, 20
 DEPTH = LENGTH // SYMBOL
 #: Bytes of surroundings in a shard, and after which the shards at hand are merged.
 SHARD_BYTES, MERGED_BYTES = 1 << 20, 8 << 20
+#: Windows are anchored in blocks that fit a processor's cache; a multiple of 128.
+BLOCK = 1 << 14
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -49,15 +51,21 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - size)], values[width - size:]) if size < width else values
 
 
+def _anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each window, its smallest gram with the gram's place in the last 7 bits, and whether the gram occurs there twice."""
+    hashes = grams(data) & ~np.uint64(127)
+    place = np.arange(len(hashes), dtype=np.uint64) & np.uint64(127)
+    least = _smallest(hashes | place, LENGTH - SYMBOL + 1)
+    other = _smallest(hashes | (np.uint64(127) - place), LENGTH - SYMBOL + 1)
+    return least, (least ^ other) & np.uint64(127) != np.uint64(127)
+
+
 def anchored_windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of consecutive windows with one anchor: first and last window, anchor, and how often it occurs there (1 or 2)."""
     if len(texts.data) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    hashes = grams(texts.data) & ~np.uint64(127)
-    place = np.arange(len(hashes), dtype=np.uint64) & np.uint64(127)
-    least = _smallest(hashes | place, LENGTH - SYMBOL + 1)
-    other = _smallest(hashes | (np.uint64(127) - place), LENGTH - SYMBOL + 1)
-    tied = (least ^ other) & np.uint64(127) != np.uint64(127)
+    blocks = [_anchors(texts.data[at:at + BLOCK + LENGTH - 1]) for at in range(0, len(texts.data) - LENGTH + 1, BLOCK)]
+    least, tied = (np.concatenate(x) for x in zip(*blocks))
     edge = np.zeros(len(least) + 1, np.int64)  # windows that cross from one text to the next belong to none
     np.add.at(edge, np.clip(np.maximum(texts.bounds[1:] - LENGTH + 1, texts.bounds[:-1]), 0, len(least)), 1)
     np.add.at(edge, np.clip(texts.bounds[1:], 0, len(least)), -1)
@@ -83,7 +91,7 @@ class Transform:
         # room: bytes from each position to the end of its string; the end itself is a suffix.
         follows = np.zeros(len(room), bool)
         follows[SYMBOL:] = room[:-SYMBOL] == room[SYMBOL:] + SYMBOL
-        before = np.zeros(len(room), np.uint64)
+        before = np.zeros(len(room), np.uint32)
         before[SYMBOL:] = np.where(follows[SYMBOL:], symbols[:len(room) - SYMBOL], 0)
         short = np.flatnonzero(room < SYMBOL)
         self.short, self.order = len(short), np.arange(len(room))
@@ -96,7 +104,10 @@ class Transform:
 def _sorted(values: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """The values with a symbol, in the order of the symbols and otherwise as they were."""
     some = np.flatnonzero(symbols)
-    return values[some[np.argsort(symbols[some], kind="stable")]]
+    for shift in (0, 16):  # 16-bit keys are sorted by counting
+        keys = (symbols[some] >> np.uint32(shift)).astype(np.uint16)
+        some = some[np.argsort(keys, kind="stable")]
+    return values[some]
 
 
 def merge(shards: list[Transform]) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +120,7 @@ def merge(shards: list[Transform]) -> tuple[np.ndarray, np.ndarray]:
     shard = np.repeat(np.arange(len(shards)), [len(s.order) for s in shards])
     interval = np.zeros(len(shard), np.int64)
     short = np.repeat(np.arange(len(shards)), [s.short for s in shards])
-    before = np.empty(len(shard), np.uint64)
+    before = np.empty(len(shard), np.uint32)
     for _ in range(DEPTH):
         for k, s in enumerate(shards):
             before[shard == k] = s.before
@@ -126,7 +137,9 @@ def repeated_windows(strings: list[bytes], shard_bytes: int = SHARD_BYTES) -> li
     ends = np.cumsum(sizes)
     data = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8)
     room = np.repeat(ends, sizes) - 1 - np.arange(len(data))
-    symbols = np.maximum(np.append(grams(data), np.zeros(min(SYMBOL - 1, len(data)), np.uint64)), np.uint64(1))
+    whole = np.flatnonzero(room >= SYMBOL)
+    symbols = np.zeros(len(data), np.uint32)
+    symbols[whole] = np.unique(grams(data)[whole], return_inverse=True)[1] + 1  # numbered in the order of their hashes
     cuts = np.unique(np.append(ends[np.searchsorted(ends, np.arange(shard_bytes, ends[-1], shard_bytes))], ends[-1]))
     starts = np.append(0, cuts[:-1])
     shards = [Transform(symbols[a:b], room[a:b]) for a, b in zip(starts, cuts)]

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewscope.llm.frames import map_texts
+from reviewscope.llm.chunks import chunk_texts, rows_of, text_chunks
 from reviewscope.llm.words import Texts, hash_runs, hash_windows, mix, slices
 from reviewscope.operators.components import connected_components
 from reviewscope.sources.store import spool
@@ -29,12 +29,12 @@ DIMENSIONS = 64
 LEAF = 64
 #: Sets whose sizes lie between two neighbouring powers of this share a number of groups.
 SIZE_STEP = 1.5
+_TEXT_BITS = 21
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """The sorted distinct hashes of each text's runs of ``width`` words, lower-cased; shorter texts are one run."""
-    texts = Texts(column, lower=True)
+def shingle_sets(texts: Texts, width: int) -> Iterator[np.ndarray]:
+    """The sorted distinct hashes of each text's runs of ``width`` words; shorter texts are one run."""
     starts, ends, before = texts.words()
     words = hash_runs(texts.data, starts, ends)
     runs = hash_windows(words, width)
@@ -79,18 +79,23 @@ def shared_groups(members: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
-def _describe(width: int, percent: int):
-    def function(part: pa.RecordBatch) -> list[pa.Array]:
-        sizes, names, keys = [], [], []
-        for members in shingle_sets(part.column("text"), width):
-            sizes.append(len(members))
-            names.append(set_name(members) if len(members) else None)
-            keys.append(shared_groups(members, percent))
-        bounds = np.cumsum([0, *map(len, keys)])
-        flat = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
-        return [pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
-                pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat))]
-    return function
+def _described(chunks: DataFrame, width: int, percent: int) -> DataFrame:
+    """Each text's place in the chunks (``text_id``), set size, set name (``node``) and keys."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            sizes, names, keys = [], [], []
+            for members in shingle_sets(chunk_texts(row, lower=True), width):
+                sizes.append(len(members))
+                names.append(set_name(members) if len(members) else None)
+                keys.append(shared_groups(members, percent))
+            bounds = np.cumsum([0, *map(len, keys)])
+            ids = (row["chunk"] << _TEXT_BITS) + np.arange(len(sizes))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row["doc_ids"], pa.int64()), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(keys).view(np.int64)))],
+                names=["doc_id", "text_id", "n_shingles", "node", "keys"])
+
+    return spool(chunks.mapInArrow(run, "doc_id long, text_id long, n_shingles long, node long, keys array<long>"))
 
 
 def neighbours(keyed: DataFrame) -> DataFrame:
@@ -166,8 +171,19 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def _links_in_neighbourhoods(texts: DataFrame, wanted: DataFrame, width: int, percent: int, most_members: int) -> DataFrame:
-    """Links (``a``, ``b``) between the sets of each neighbourhood (``place``, ``node``, ``n_shingles``, ``_id``).
+def _send_texts(left: pa.Table, right: pa.Table) -> pa.Table:
+    """The texts of a chunk that are wanted, once for each cell that wants them."""
+    row = next(rows_of(left.to_batches()), None)
+    if row is None or not right.num_rows:
+        return right.select(["place", "p", "q", "node"]).slice(0, 0).append_column("text", pa.array([], pa.binary()))
+    texts = chunk_texts(row, lower=True)
+    at = right.column("text_id").to_numpy() & ((1 << _TEXT_BITS) - 1)
+    data = [texts.data[texts.bounds[i]:texts.bounds[i + 1]].tobytes() for i in at.tolist()]
+    return right.select(["place", "p", "q", "node"]).append_column("text", pa.array(data, pa.binary()))
+
+
+def _links_in_neighbourhoods(chunks: DataFrame, wanted: DataFrame, width: int, percent: int, most_members: int) -> DataFrame:
+    """Links (``a``, ``b``) between the sets of each neighbourhood (``place``, ``node``, ``n_shingles``, ``text_id``).
 
     A neighbourhood with more than ``most_members`` shingles is cut into parts,
     and every two parts meet in a task of their own.
@@ -176,8 +192,10 @@ def _links_in_neighbourhoods(texts: DataFrame, wanted: DataFrame, width: int, pe
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     cells = (wanted.join(sizes, "place").withColumn("part", part)
                    .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-                   .select("place", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"), "node", "_id")
-                   .join(texts, F.col("_id").eqNullSafe(F.col("doc_id"))).select("place", "p", "q", "node", "text"))
+                   .select("place", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"), "node", "text_id",
+                           F.shiftright("text_id", _TEXT_BITS).alias("chunk")))
+    sent = (chunks.groupBy("chunk").cogroup(cells.groupBy("chunk"))
+                  .applyInArrow(_send_texts, "place long, p int, q int, node long, text binary"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, names, sets = None, [], []
@@ -190,19 +208,18 @@ def _links_in_neighbourhoods(texts: DataFrame, wanted: DataFrame, width: int, pe
         for batch in batches:
             for some in slices(batch, "text"):
                 keys = zip(*(some.column(n).to_pylist() for n in ("place", "p", "q")))
-                for key, node, members in zip(keys, some.column("node").to_pylist(), shingle_sets(some.column("text"), width)):
+                for key, node, members in zip(keys, some.column("node").to_pylist(), shingle_sets(Texts(some.column("text")), width)):
                     if key != cell:
                         if len(sets) > 1:
                             yield links()
                         cell, names, sets = key, [], []
-                    if set_name(members) == node and (not names or names[-1] != node):  # not another text under the same id
-                        names.append(node)
-                        sets.append(members)
+                    names.append(node)
+                    sets.append(members)
         if len(sets) > 1:
             yield links()
 
     keys = ["place", "p", "q"]
-    return cells.repartition(*keys).sortWithinPartitions(*keys, "node").mapInArrow(run, "a long, b long")
+    return sent.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long")
 
 
 def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80, most_members: int = 4_000_000) -> DataFrame:
@@ -214,12 +231,12 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80, most
     documents of their own; a null doc_id is larger than all others. Columns other than
     ``doc_id`` and ``text`` play no part.
     """
-    texts = documents.select("doc_id", "text")
-    described = spool(map_texts(texts, "text", "n_shingles long, node long, keys array<long>", _describe(width, percent)))
-    nodes = described.filter("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("_id"), F.max("n_shingles").alias("n_shingles"))
+    chunks = text_chunks(documents)
+    described = _described(chunks, width, percent)
+    nodes = described.filter("node IS NOT NULL").groupBy("node").agg(F.min("text_id").alias("text_id"), F.max("n_shingles").alias("n_shingles"))
     places = connected_components(neighbours(described.select(F.explode("keys").alias("key"), "node")))
     wanted = spool(places.withColumnRenamed("component", "place").join(nodes, "node"))
-    links = _links_in_neighbourhoods(texts, wanted, width, percent, most_members)
+    links = _links_in_neighbourhoods(chunks, wanted, width, percent, most_members)
     groups = spool(connected_components(links))
     rows = (described.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
                      .withColumn("component", F.coalesce("component", "node")))
