@@ -27,6 +27,8 @@ from reviewscope.sources.store import spool
 
 DIMENSIONS = 64
 LEAF = 64
+#: Elements that are compared at once.
+VERIFIED = 1 << 20
 #: Sets whose sizes lie between two neighbouring powers of this share a number of groups.
 SIZE_STEP = 1.5
 _TEXT_BITS = 21
@@ -135,39 +137,52 @@ class CountTree:
 
     def __init__(self, sets: list[np.ndarray]):
         self.sizes = np.array([len(s) for s in sets])
-        self.points = np.zeros((len(sets), DIMENSIONS), np.int32)
-        for i, members in enumerate(sets):
-            self.points[i] = np.bincount((members & np.uint64(DIMENSIONS - 1)).astype(np.int64), minlength=DIMENSIONS)
-        self.order = np.lexsort((*self.points.T[:4], self.sizes))
-        self.leaves = [self.order[at:at + LEAF] for at in range(0, len(sets), LEAF)]
-        self.corners = np.array([self.points[leaf].max(0) for leaf in self.leaves])
-        self.least = np.array([self.sizes[leaf].min() for leaf in self.leaves])
+        points = np.array([np.bincount((s & np.uint64(DIMENSIONS - 1)).astype(np.int64), minlength=DIMENSIONS) for s in sets])
+        self.order = np.lexsort((*points.T[:4], self.sizes))
+        self.place = np.argsort(self.order)
+        self.sorted_sizes = self.sizes[self.order]
+        self.points = np.ascontiguousarray(points[self.order].T.astype(np.min_scalar_type(int(points.max()))))
+        self.corners = np.maximum.reduceat(self.points, np.arange(0, len(sets), LEAF), axis=1)
 
     def candidates(self, i: int, percent: int) -> np.ndarray:
-        """Entries whose counts allow a similarity of ``percent`` to entry i."""
+        """Entries before i in the order whose sizes and counts allow a similarity of ``percent`` to it."""
+        end = int(self.place[i])
+        begin = int(np.searchsorted(self.sorted_sizes, -(-self.sizes[i] * percent // 100)))
+
         def allowed(points: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-            shared = np.minimum(points, self.points[i]).sum(1)
-            return np.flatnonzero((100 + percent) * shared >= percent * (sizes + self.sizes[i]))
-        leaves = allowed(self.corners, self.least)
-        if not len(leaves):
-            return leaves
-        rows = np.concatenate([self.leaves[k] for k in leaves])
-        return rows[allowed(self.points[rows], self.sizes[rows])]
+            shared = np.minimum(points, self.points[:, end:end + 1]).sum(0, dtype=np.int32)
+            return np.flatnonzero((100 + percent) * shared.astype(np.int64) >= percent * (sizes + self.sizes[i]))
+
+        leaf, last = begin // LEAF, -(-end // LEAF)
+        leaves = leaf + allowed(self.corners[:, leaf:last], self.sorted_sizes[leaf * LEAF:last * LEAF:LEAF])
+        if begin >= end or not len(leaves):
+            return self.order[:0]
+        begin, end_ = max(begin, int(leaves[0]) * LEAF), min(end, int(leaves[-1] + 1) * LEAF)
+        return self.order[begin + allowed(self.points[:, begin:end_], self.sorted_sizes[begin:end_])]
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Verified links that connect all sets that any links connect."""
     tree, label, links = CountTree(sets), np.arange(len(sets)), []
+    members = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    start = np.cumsum(tree.sizes) - tree.sizes
+    marked = np.zeros(len(members), bool)
     for i in tree.order.tolist():
         found = tree.candidates(i, percent)
-        while len(found := found[label[found] != label[i]]):
-            j, found = int(found[0]), found[1:]
-            a, b = (sets[i], sets[j]) if len(sets[i]) < len(sets[j]) else (sets[j], sets[i])
-            at = np.searchsorted(b, a)
-            shared = int((b[np.minimum(at, len(b) - 1)] == a).sum())
-            if 100 * shared >= percent * (len(a) + len(b) - shared):
-                links.append((i, j))
-                label[label == label[j]] = label[i]
+        found = found[label[found] != label[i]]
+        own = members[start[i]:start[i] + tree.sizes[i]]
+        marked[own] = True
+        some = max(1, VERIFIED // (2 * len(own)))  # candidates are of about this size
+        for at in range(0, len(found), some):
+            part = found[at:at + some]
+            size = tree.sizes[part]
+            before = np.cumsum(size) - size
+            shared = np.add.reduceat(marked[members[np.repeat(start[part] - before, size) + np.arange(size.sum())]], before, dtype=np.int64)
+            linked = part[100 * shared >= percent * (size + len(own) - shared)]
+            labels, first = np.unique(label[linked], return_index=True)
+            links += [(i, int(j)) for j in linked[first][labels != label[i]]]
+            label[np.isin(label, labels)] = label[i]
+        marked[own] = False
     return links
 
 
@@ -222,7 +237,7 @@ def _links_in_neighbourhoods(chunks: DataFrame, wanted: DataFrame, width: int, p
     return sent.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long")
 
 
-def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80, most_members: int = 4_000_000) -> DataFrame:
+def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80, most_members: int = 2_000_000) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id linked to it over any steps.
 
     Documents link when their sets of ``width``-word runs have a Jaccard
