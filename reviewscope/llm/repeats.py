@@ -1,12 +1,12 @@
 """Remove passages that occurred earlier in the corpus, found by merging Burrows-Wheeler transforms.
 
-Every window of ``LENGTH`` bytes belongs to its smallest 20-byte gram, its
+Every window of ``LENGTH`` bytes belongs to its smallest 50-byte gram, its
 anchor. Equal windows have equal anchors, so only the surroundings of anchors
 that occur twice can repeat, and they meet in the task of their anchor. There,
-each shard of surroundings gets a Burrows-Wheeler transform over 20-byte
+each shard of surroundings gets a Burrows-Wheeler transform over 50-byte
 symbols. The transforms are merged by refining how their suffixes interleave,
 one symbol deeper each time, without sorting the suffixes again. Suffixes that
-still share their prefix after five symbols are one repeated string.
+still share their prefix after two symbols are one repeated string.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from reviewscope.llm.chunks import chunk_texts, joined_totals, rows_of, text_chu
 from reviewscope.llm.words import Texts, mix
 from reviewscope.sources.store import spool
 
-LENGTH, SYMBOL = 100, 20
+LENGTH, SYMBOL = 100, 50
 DEPTH = LENGTH // SYMBOL
 #: Bytes of surroundings in a shard, and after which the shards at hand are merged.
 SHARD_BYTES, MERGED_BYTES = 1 << 20, 8 << 20
@@ -40,7 +40,8 @@ def grams(data: np.ndarray) -> np.ndarray:
     two = joined(one, one, 1)
     four = joined(two, two, 2)
     eight = joined(four, four, 4)
-    return mix(joined(joined(eight, eight, 8), four, 16))
+    sixteen = joined(eight, eight, 8)
+    return mix(joined(joined(joined(sixteen, sixteen, 16), sixteen, 32), two, 48))
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
