@@ -63,6 +63,29 @@ def is_committed(spark: SparkSession, table_dir: str) -> bool:
     return path_exists(spark, f"{table_dir.rstrip('/')}/_SUCCESS")
 
 
+def store_once(df: DataFrame, path: str) -> None:
+    """Store ``df`` at ``path`` unless a completed write is there already.
+
+    What an interrupted write left at ``path`` is kept beside it, in a folder
+    that readers of tables skip, so its rows are neither read nor lost.
+    """
+    spark = df.sparkSession
+    if is_committed(spark, path):
+        return
+    fs, left = _fs_path(spark, path)
+    if fs.exists(left):
+        aside = _fs_path(spark, f"{left.getParent().toString()}/_interrupted-{uuid.uuid4().hex}")[1]
+        if not fs.rename(left, aside):
+            raise OSError(f"cannot set aside the interrupted write at {path}")
+    df.write.parquet(path)
+
+
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` that hold a completed write."""
+    fs, p = _fs_path(spark, f"{pattern}/_SUCCESS")
+    return sorted(status.getPath().getParent().toString() for status in fs.globStatus(p) or [])
+
+
 def write_table(df: DataFrame, path: str, mode: str = "append") -> None:
     """Store ``df`` as a Parquet table; ``append`` adds files, so readers see whole commits only."""
     df.write.mode(mode).parquet(path)

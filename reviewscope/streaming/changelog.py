@@ -1,8 +1,9 @@
-"""Exactly-once result tables written from ``foreachBatch``.
+"""Result tables written from ``foreachBatch``, each micro-batch once.
 
 Each micro-batch writes its rows to ``<table>/batch_id=<n>``. A batch that
 is replayed after a failure finds its folder already committed and writes
-nothing again, so restarts never double count. Readers take, per key, the
+nothing again; one that was interrupted is written anew. Readers see only
+committed folders, so restarts never double count. They take, per key, the
 row of the highest batch (for upserted rows) or the sum over batches (for
 counted deltas).
 """
@@ -15,25 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewscope.operators.general import first_per_key
-from reviewscope.sources.store import is_committed, path_exists
+from reviewscope.sources.store import committed_folders, store_once
 
 
-def batch_dir(table_dir: str, batch_id: int) -> str:
+def batch_dir(table_dir: str, batch_id: int | str) -> str:
     return f"{table_dir.rstrip('/')}/batch_id={batch_id}"
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     """Write one micro-batch's rows once; a replay of a committed batch is a no-op."""
-    target = batch_dir(table_dir, batch_id)
-    if not is_committed(df.sparkSession, target):
-        df.write.mode("append").parquet(target)
+    store_once(df, batch_dir(table_dir, batch_id))
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema) -> DataFrame:
     """All committed batch rows with their ``batch_id``; empty when nothing is written yet."""
-    if not path_exists(spark, table_dir):
+    folders = committed_folders(spark, batch_dir(table_dir, "*"))
+    if not folders:
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("long"))
-    return spark.read.parquet(table_dir).select(*schema.fieldNames(), F.col("batch_id").cast("long"))
+    return spark.read.option("basePath", table_dir).parquet(*folders).select(*schema.fieldNames(), F.col("batch_id").cast("long"))
 
 
 def latest_rows(spark: SparkSession, table_dir: str, schema, keys: Sequence[str]) -> DataFrame:
