@@ -5,19 +5,24 @@ as often as the target allows in whole copies; the rest of the target is drawn
 without replacement: documents are ranked by the odds of a random number
 divided by the odds of their inclusion probability, and taken in that order
 until the words are used up (Rosén's Pareto sampling, with its fixed size
-counted in words).
+counted in words). A document longer than what is left is passed over, and
+those after it fill the rest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewscope.llm.frames import count_words, map_texts, running_total
 from reviewscope.sources.store import spool
 
+#: So many words of a source, or as many as its gap, are searched for fillers at a time.
+_STRETCH = 1 << 20
+
 
 def _draw(seed: int) -> Column:
     """A number between 0 and 1 that depends on the document alone, so that reruns agree."""
@@ -61,38 +66,78 @@ def _ranked(documents: DataFrame, shares: DataFrame) -> DataFrame:
                      .withColumn("rank", F.when(odd > 0, _odds(F.col("draw")) / _odds(odd))))
 
 
+def _that_fit(stretch: pa.Table) -> pa.Table:
+    """Of one source's documents, by rank, each that fits into what those before it left of the gap."""
+    stretch = stretch.sort_by("rank")
+    gap, fits = stretch["gap"][0].as_py(), []
+    for size in stretch["size"].to_pylist():
+        fits.append(size <= gap)
+        gap -= size if fits[-1] else 0
+    return stretch.select(["source", "rank", "size"]).filter(pa.array(fits))
+
+
+def _fillers(line: DataFrame, filled: DataFrame) -> DataFrame:
+    """The documents (``source``, ``rank``) beyond ``last_rank`` that fill each source's ``gap``.
+
+    By rank, every document that still fits is taken, until none does. The last
+    one is then exchanged for the one that comes nearest to the target, which
+    may exceed it. The gap is smaller than the document that did not fit, so
+    there are never more fillers than that one has words.
+    """
+    rest = spool(_with(line, filled.select("source", "last_rank"))
+                 .filter(F.col("last_rank").isNull() | (F.col("rank") > F.col("last_rank"))).select("source", "rank", "size", "before"))
+    taken = rest.select("source", "rank", "size").limit(0)
+    gaps = filled.select("source", "gap", F.lit(None).cast("double").alias("reached"))
+    while True:
+        # What was passed over is longer than the gap, and stays so.
+        fitting = _with(rest, gaps).filter((F.col("size") <= F.col("gap")) & (F.col("reached").isNull() | (F.col("rank") > F.col("reached"))))
+        fitting = fitting.withColumn("stretch", F.floor(F.col("before") / F.greatest("gap", F.lit(_STRETCH))))
+        first = fitting.groupBy("source").agg(F.min("stretch").alias("first"))
+        found = spool(_with(fitting, first).filter("stretch = first").select("source", "rank", "size", "gap")
+                      .groupBy("source").applyInArrow(_that_fit, taken.schema))
+        if found.isEmpty():
+            break
+        taken = taken.union(found)
+        used = found.groupBy("source").agg(F.sum("size").alias("used"), F.max("rank").alias("last"))
+        gaps = spool(_with(gaps, used, "left").select(
+            "source", (F.col("gap") - F.coalesce("used", F.lit(0))).alias("gap"), F.coalesce("last", "reached").alias("reached")))
+    last = spool(taken.groupBy("source").agg(F.max(F.struct("rank", "size")).alias("last")))
+    taken = _with(taken, last).filter("rank < last.rank").select("source", "rank")
+    gaps = _with(gaps, last, "left").select("source", (F.col("gap") + F.coalesce("last.size", F.lit(0))).alias("gap"))
+    while True:
+        off = F.abs(F.col("size") - F.col("gap"))
+        chosen = taken.select(F.col("source").alias("_source"), F.col("rank").alias("_rank"))
+        free = rest.join(chosen, F.col("source").eqNullSafe(F.col("_source")) & (F.col("rank") == F.col("_rank")), "left_anti")
+        best = spool(_with(free, gaps).filter(off < F.col("gap"))
+                     .groupBy("source").agg(F.min(F.struct(off.alias("off"), "rank", "size")).alias("best")))
+        if best.isEmpty():
+            return spool(taken)
+        taken = taken.union(best.select("source", "best.rank"))
+        gaps = _with(gaps, best).select("source", (F.col("gap") - F.col("best.size")).alias("gap"))
+
+
 def sampling_plan(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most_copies: float = 3,
-                  seed: int = 7, fillers: int = 3) -> tuple[DataFrame, DataFrame]:
-    """What to take from each source, and the documents' sizes and draws.
+                  seed: int = 7) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What to take from each source, the fillers, and the documents' sizes and draws.
 
-    The plan has one row per source: its size and target in words, ``last_rank``
-    up to which documents get one more copy, and ``extra_draws``, up to
-    ``fillers`` further documents that best fill what is then left of the target.
+    The plan has one row per source: its size and target in words, and
+    ``last_rank``, up to which documents get one more copy. The fillers
+    (``source``, ``rank``) get one more copy too.
     """
     drawn = documents.select("doc_id", "source", "text", _draw(seed).alias("draw"))
     sizes = spool(map_texts(drawn, "text", "size long", count_words))
     targets = spool(source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_copies))
-    left = _ranked(sizes, targets).filter("rank IS NOT NULL AND size > 0").select(
-        "source", "rank", "draw", "size", (F.col("target") - F.col("whole") * F.col("source_size")).alias("wanted"))
-    line = spool(running_total(left, [F.asc_nulls_last("source"), F.asc("rank"), F.asc("draw")], "size", "before"))
+    wanted = F.col("target") - F.col("whole") * F.col("source_size")
+    left = (_ranked(sizes, targets).filter("rank IS NOT NULL AND size > 0")
+            .groupBy("source", "rank").agg(F.sum("size").alias("size"), F.max(wanted).alias("wanted")))
+    line = spool(running_total(left, [F.asc_nulls_last("source"), F.asc("rank")], "size", "before"))
     starts = line.groupBy("source").agg(F.min("before").alias("start"))
-    line = _with(line, starts)
-    fits = F.col("before") - F.col("start") + F.col("size") <= F.col("wanted")
+    line = _with(line, starts).withColumn("before", F.col("before") - F.col("start"))
+    fits = F.col("before") + F.col("size") <= F.col("wanted")
     filled = spool(line.groupBy("source").agg(
         F.max(F.when(fits, F.col("rank"))).alias("last_rank"),
-        (F.max("wanted") - F.coalesce(F.sum(F.when(fits, F.col("size"))), F.lit(0))).alias("gap"),
-        F.array().cast("array<double>").alias("extra_draws")))
-    for _ in range(fillers):
-        off = F.abs(F.col("size") - F.col("gap"))
-        best = (_with(line, filled)
-                .filter((F.col("last_rank").isNull() | (F.col("rank") > F.col("last_rank")))
-                        & ~F.array_contains("extra_draws", F.col("draw")) & (off < F.col("gap")))
-                .groupBy("source").agg(F.min(F.struct(off.alias("off"), "rank", "draw", "size")).alias("best")))
-        chosen = F.when(F.col("best").isNull(), F.array().cast("array<double>")).otherwise(F.array("best.draw"))
-        filled = spool(_with(filled, best, "left").select(
-            "source", "last_rank", (F.col("gap") - F.coalesce("best.size", F.lit(0))).alias("gap"),
-            F.concat("extra_draws", chosen).alias("extra_draws")))
-    return spool(_with(targets, filled.drop("gap"), "left")), sizes
+        (F.max("wanted") - F.coalesce(F.sum(F.when(fits, F.col("size"))), F.lit(0))).alias("gap")))
+    return spool(_with(targets, filled.drop("gap"), "left")), _fillers(line, filled), sizes
 
 
 def _with(df: DataFrame, by_source: DataFrame, how: str = "inner") -> DataFrame:
@@ -101,9 +146,12 @@ def _with(df: DataFrame, by_source: DataFrame, how: str = "inner") -> DataFrame:
     return df.join(right, F.col("source").eqNullSafe(F.col("_source")), how).drop("_source")
 
 
-def _copies(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    more = (F.col("rank") <= F.col("last_rank")) | F.array_contains("extra_draws", F.col("draw"))
-    return _ranked(documents, plan).withColumn("copies", F.col("whole") + F.when(more, 1).otherwise(0))
+def _copies(documents: DataFrame, plan: DataFrame, fillers: DataFrame) -> DataFrame:
+    extra = fillers.select(F.col("source").alias("_source"), F.col("rank").alias("_rank"))
+    ranked = _ranked(documents, plan)
+    more = (F.col("rank") <= F.col("last_rank")) | F.col("_rank").isNotNull()
+    return (ranked.join(extra, F.col("source").eqNullSafe(F.col("_source")) & (F.col("rank") == F.col("_rank")), "left")
+                  .withColumn("copies", F.col("whole") + F.when(more, 1).otherwise(0)).drop("_source", "_rank"))
 
 
 def mixed_sizes(documents: DataFrame, **options) -> DataFrame:
@@ -112,8 +160,8 @@ def mixed_sizes(documents: DataFrame, **options) -> DataFrame:
     Null texts have no words. Repeated rows are drawn together. Columns other
     than ``doc_id``, ``source`` and ``text`` play no part.
     """
-    plan, sizes = sampling_plan(documents, **options)
-    return _copies(sizes, plan).select(
+    plan, fillers, sizes = sampling_plan(documents, **options)
+    return _copies(sizes, plan, fillers).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
         "source", F.col("copies").cast("int").alias("copies"))
 
@@ -121,11 +169,11 @@ def mixed_sizes(documents: DataFrame, **options) -> DataFrame:
 def mix_sources(documents: DataFrame, **options) -> DataFrame:
     """The mixed documents: each row as often as the mix takes it, with its own columns.
 
-    Only the plan, one row for each source, is joined to the texts.
+    Only the plan, one row for each source, and the few fillers are joined to the texts.
     """
-    plan, _ = sampling_plan(documents, **options)
+    plan, fillers, _ = sampling_plan(documents, **options)
     rows = documents.select("source", _draw(options.get("seed", 7)).alias("draw"), F.struct("*").alias("row"))
-    copies = _copies(rows, plan).select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
+    copies = _copies(rows, plan, fillers).select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
     return copies.select("row.*")
 
 

@@ -102,6 +102,18 @@ def test_mix_comes_near_its_targets(texts):
     assert all(abs(taken[s] - target[s]) <= largest for s in order)
 
 
+def test_a_long_document_leaves_room_for_those_that_fit(spark):
+    sizes = {0: 20_000, **dict.fromkeys(range(1, 401), 50)}
+    made = [(i, "long", "w " * n) for i, n in sizes.items()] + [(1000 + i, "other", "w " * 50) for i in range(1000)]
+    documents = spark.createDataFrame(made, "doc_id long, source string, text string")
+    for seed in range(40):  # until the long document is drawn early
+        draws = rows(documents.filter("source = 'long'").select("doc_id", mixing._draw(seed).alias("draw")), "draw", "doc_id")
+        if [i for _, i in sorted(draws)].index(0) < 20:
+            break
+    found = mixing.mixed_sizes(documents, weights=(1, 8), seed=seed).filter("source = 'long'").collect()
+    assert abs(sum(r.taken for r in found) - found[0].target) <= 25
+
+
 def test_mixed_documents_repeat_as_planned(texts):
     plan = Counter()
     for r in mixing.mixed_sizes(texts).collect():
