@@ -30,15 +30,24 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-#: Kind, pattern, score of the pattern alone, of a passed checksum, and of a fitting word nearby; 1 is needed.
-_SCORED = (
-    (4, re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b"), 0.4, 0.6, 0.3, re.compile(r"(?i)\b(?:iban|account|konto|compte|cuenta)")),
-    (5, re.compile(r"(?<![0-9+(])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])"), 0.5, 0.0, 0.5, re.compile(r"(?i)\b(?:phone|tel|telephone|mobile|fax|call)\b")),
-    (6, re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"), 0.5, 0.0, 0.5, re.compile(r"(?i)\b(?:ssn|social security|identity number)\b")),
-    (7, re.compile(r"\b(?=[A-Za-z0-9_-]{0,63}[0-9])[A-Za-z0-9_-]{20,256}\b"), 0.5, 0.0, 0.5, re.compile(r"(?i)(?:\b|_)(?:token|secret|password|key)\b\W{1,5}$")),
+#: Kind and pattern of numbers that count only with a fitting word nearby.
+_WITH_WORD = (
+    (5, re.compile(r"(?<![0-9+(])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])"), re.compile(r"(?i)\b(?:phone|tel|telephone|mobile|fax|call)\b")),
+    (6, re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"), re.compile(r"(?i)\b(?:ssn|social security|identity number)\b")),
+    (7, re.compile(r"\b(?=[A-Za-z0-9_-]{0,63}[0-9])[A-Za-z0-9_-]{20,256}\b"), re.compile(r"(?i)(?:\b|_)(?:token|secret|password|key)\b\W{1,5}$")),
 )
 _NEAR = 40
 
+#: Looks ahead only, so that an account number right after another candidate is a candidate too.
+_ACCOUNT = re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?)\b)")
+_ACCOUNT_WORD = re.compile(r"(?i)\b(?:iban|account|konto|compte|cuenta)")
+#: Characters of an account number in each country.
+_ACCOUNT_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+
 
 def passes_luhn(digits: str) -> bool:
     """Luhn's check: every second digit from the right doubled, digit sums add up to a multiple of 10."""
@@ -67,6 +76,26 @@ def _emails(text: str) -> list[Span]:
     return found
 
 
+def _account_end(candidate: str) -> int:
+    """Where the candidate reaches its country's length, if a word ends there, or else its whole length."""
+    wanted = _ACCOUNT_LENGTHS.get(candidate[:2], 0)
+    ends = [i for i, x in enumerate(candidate, 1) if x != " "][wanted - 1:wanted] if wanted else []
+    return ends[0] if ends and candidate[ends[0]:ends[0] + 1] in ("", " ") else len(candidate)
+
+
+def _accounts(text: str) -> list[Span]:
+    """Account numbers that pass their check, then those with only a fitting word before them."""
+    passed, named = [], []
+    for m in _ACCOUNT.finditer(text):
+        start, own = m.start(), _account_end(m[1])
+        good = next((end for end in sorted({own, len(m[1])}) if passes_mod97(m[1][:end])), None)
+        if good:
+            passed.append((start, 4, start + good))
+        elif _ACCOUNT_WORD.search(text, max(0, start - _NEAR), start):
+            named.append((start, 4, start + own))
+    return passed + named
+
+
 def find_spans(text: str) -> tuple[list[Span], list[Span]]:
     """The spans that need no context, and the others that scored high enough, each in order."""
     base = _emails(text)
@@ -81,12 +110,18 @@ def find_spans(text: str) -> tuple[list[Span], list[Span]]:
         if 10 <= sum(x.isdigit() for x in m[0]) <= 15:
             base.append((m.start(), 3, m.end()))
     more: list[Span] = []
-    for kind, pattern, alone, checked, near, word in _SCORED:
+
+    def add(start: int, kind: int, end: int, around: bool) -> None:
+        """Adds a span that is apart from the others; one ``around`` may begin before a base span, as digits in it can look like a card."""
+        if all(end <= a or b <= start or (around and start < a) for a, _, b in base) and all(end <= a or b <= start for a, _, b in more):
+            more.append((start, kind, end))
+
+    for span in _accounts(text):
+        add(*span, around=True)
+    for kind, pattern, word in _WITH_WORD:
         for m in pattern.finditer(text):
-            score = alone + (checked if checked and passes_mod97(m[0]) else 0)
-            score += near if word.search(text, max(0, m.start() - _NEAR), m.start()) else 0
-            if score >= 1 and all(m.end() <= a or b <= m.start() for a, _, b in base + more):
-                more.append((m.start(), kind, m.end()))
+            if word.search(text, max(0, m.start() - _NEAR), m.start()):
+                add(m.start(), kind, m.end(), around=False)
     return sorted(base), sorted(more)
 
 

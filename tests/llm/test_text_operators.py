@@ -203,6 +203,24 @@ def test_personal_data_equals_the_plain_patterns(spark, documents):
         assert {f"{k}:{a}:{b}" for k, a, b in want} <= set(r.spans.split(",")) | {""}
 
 
+def found_pieces(text, kind):
+    return [text[a:b] for a, k, b in private_data.find_spans(text)[1] if private_data.KINDS[k] == kind]
+
+
+@pytest.mark.parametrize("after", ["", " BIC", " 2024", " BIC ABCD 2024", ".", " BE68 5390 0754 7034"])
+def test_account_numbers_end_at_their_length(after):
+    # Example numbers for documentation: no real accounts.
+    for account in ("BE68 5390 0754 7034", "BE68539007547034", "ES91 2100 0418 4502 0005 1332", "PL61 1090 1014 0000 0712 1981 2874",
+                    "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"):
+        assert found_pieces(f"Pay to {account}{after}", "account")[0] == account
+
+
+def test_a_nearby_word_is_enough_for_an_account_number():
+    # Made up for the test: the check digits are wrong.
+    assert found_pieces("my account is BE00 5390 0754 7034 BIC", "account") == ["BE00 5390 0754 7034"]
+    assert found_pieces("the part is BE00 5390 0754 7034 BIC", "account") == []
+
+
 def test_masked_texts_hold_no_personal_data(odd_documents, documents):
     masked = private_data.mask_personal_data(documents)
     assert masked.columns == documents.columns and masked.count() == documents.count()
