@@ -34,7 +34,6 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _WITH_WORD = (
     (5, re.compile(r"(?<![0-9+(])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])"), re.compile(r"(?i)\b(?:phone|tel|telephone|mobile|fax|call)\b")),
     (6, re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"), re.compile(r"(?i)\b(?:ssn|social security|identity number)\b")),
-    (7, re.compile(r"\b(?=[A-Za-z0-9_-]{0,63}[0-9])[A-Za-z0-9_-]{20,256}\b"), re.compile(r"(?i)(?:\b|_)(?:token|secret|password|key)\b\W{1,5}$")),
 )
 _NEAR = 40
 
@@ -48,6 +47,11 @@ _ACCOUNT_LENGTHS = {country: length for length, countries in {
     25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
     29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 
+#: A word, what separates it from the key, and the whole key; a final dot ends the sentence.
+_KEY = re.compile(r"(?i)(?:\b|_)(?:token|secret|password|key)\b\W{1,5}?([A-Z0-9_/+][A-Z0-9_/+.=-]{18,}[A-Z0-9_/+=-])", re.ASCII)
+_DIGIT = re.compile(r"[0-9]")
+_LONGEST_WORD = len("_password") + 5
+
 
 def passes_luhn(digits: str) -> bool:
     """Luhn's check: every second digit from the right doubled, digit sums add up to a multiple of 10."""
@@ -96,6 +100,19 @@ def _accounts(text: str) -> list[Span]:
     return passed + named
 
 
+def _keys(text: str) -> list[Span]:
+    """Access keys: whole runs of key characters with a digit after a fitting word."""
+    found, match = [], _KEY.search(text)
+    while match:
+        at = match.end(1)
+        if _DIGIT.search(match[1]):
+            found.append((match.start(1), 7, at))
+        else:
+            at -= _LONGEST_WORD  # the run may end in a word that a key follows
+        match = _KEY.search(text, at)
+    return found
+
+
 def find_spans(text: str) -> tuple[list[Span], list[Span]]:
     """The spans that need no context, and the others that scored high enough, each in order."""
     base = _emails(text)
@@ -122,6 +139,8 @@ def find_spans(text: str) -> tuple[list[Span], list[Span]]:
         for m in pattern.finditer(text):
             if word.search(text, max(0, m.start() - _NEAR), m.start()):
                 add(m.start(), kind, m.end(), around=False)
+    for span in _keys(text):
+        add(*span, around=True)
     return sorted(base), sorted(more)
 
 

@@ -221,6 +221,16 @@ def test_a_nearby_word_is_enough_for_an_account_number():
     assert found_pieces("the part is BE00 5390 0754 7034 BIC", "account") == []
 
 
+def test_access_keys_are_found_whole():
+    # Made up for the test: no real keys.
+    for key in ("abcdefgh" * 40 + "1", "x" * 70 + "7" + "y" * 300, "wJalrXUtn/K7MDENG/bPxRfi+CYEXAMPLE/KEYab", "/abc+" * 5 + "12==",
+                "eyJhbGciOiJub25lIn0.eyJzdWIiOiIxMjM0In0.c2lnbmF0dXJl_-x9"):
+        for before, after in (("secret: ", ""), ("API_KEY=", " and more"), ('token = "', '"'), ("the password is here, key: ", "."),
+                              ("secret: the_name_of_the_longest_token: ", "")):
+            assert found_pieces(before + key + after, "access_key") == [key]
+    assert found_pieces("secret: " + "abcdefgh" * 40, "access_key") == []
+
+
 def test_masked_texts_hold_no_personal_data(odd_documents, documents):
     masked = private_data.mask_personal_data(documents)
     assert masked.columns == documents.columns and masked.count() == documents.count()
