@@ -261,13 +261,19 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80, most
 
 
 def keep_one_per_group(documents: DataFrame, **options) -> DataFrame:
-    """The documents without those that are linked, over any steps, to one with a smaller doc_id.
+    """One document of each group of documents that are linked over any steps: one with the smallest doc_id.
 
-    Of rows that repeat a doc_id, all stay or all go. Rows with a null doc_id stay.
+    Every row is a document of its own, also if its doc_id is repeated or null;
+    a null doc_id is larger than all others.
     """
-    groups = similar_groups(documents, **options)
-    dropped = spool(groups.filter("component_id < doc_id").select("doc_id").distinct())
-    return documents.join(dropped, "doc_id", "left_anti")
+    numbered = spool(documents.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")))
+    groups = similar_groups(numbered.select(F.col("number").alias("doc_id"), "row.text"), **options)
+    members = spool(groups.select(F.col("doc_id").alias("number"), F.col("component_id").alias("component"))
+                          .join(numbered.select("number", "row.doc_id"), "number"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number"))
+    kept = members.groupBy("component").agg(first.alias("kept"), F.count("*").alias("size")).filter("size > 1")
+    dropped = spool(members.join(kept, "component").filter("number != kept.number").select("number"))
+    return numbered.join(dropped, "number", "left_anti").select("row.*")
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

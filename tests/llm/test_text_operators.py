@@ -145,6 +145,15 @@ def test_large_neighbourhoods_are_cut_and_linked_the_same(documents):
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, cut.collect()))
 
 
+def test_one_copy_stays_when_ids_repeat_or_are_missing(spark):
+    copies = {text: " ".join(f"{text}{i}" for i in range(30)) for text in "abcd"}
+    made = [(7, "a"), (3, "a"), (3, "a"), (None, "a"), (None, "b"), (None, "b"), (3, "c"), (9, "d"), (None, "d")]
+    documents = spark.createDataFrame([(i, copies[text], text) for i, text in made], "doc_id long, text string, name string")
+    kept = similar.keep_one_per_group(documents)
+    assert kept.columns == documents.columns
+    assert in_order(rows(kept, "name", "doc_id")) == [("a", 3), ("b", None), ("c", 3), ("d", 9)]
+
+
 def test_scores_follow_the_training_counts(texts):
     found = language_model.score_texts(texts).collect()
     docs = [(d, [*WORD.findall(lower(t)), None], d is not None and zlib.crc32(str(d).encode()) % 5 == 1) for d, t in rows(texts, "doc_id", "text")]
