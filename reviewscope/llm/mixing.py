@@ -7,6 +7,9 @@ divided by the odds of their inclusion probability, and taken in that order
 until the words are used up (Rosén's Pareto sampling, with its fixed size
 counted in words). A document longer than what is left is passed over, and
 those after it fill the rest.
+
+All documents of a source have the same inclusion probability, so that the mix
+keeps the source's own composition; the ranks are then a plain random order.
 """
 
 from __future__ import annotations
