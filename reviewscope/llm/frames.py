@@ -18,11 +18,12 @@ from reviewscope.sources.store import spool
 TextFunction = Callable[[pa.RecordBatch], list[pa.Array]]
 
 
-def map_texts(df: DataFrame, text: str, added: str, function: TextFunction, keep: bool = False) -> DataFrame:
+def map_texts(df: DataFrame, text: str, added: str, function: TextFunction, keep: bool = False,
+              most_bytes: int = 8 << 20) -> DataFrame:
     """Replace column ``text`` by the columns that ``function`` makes from each batch, or add them to it (``keep``).
 
-    ``added`` declares the new columns as a DDL string. Batches are cut to a
-    bounded size of text first; every text stays whole.
+    ``added`` declares the new columns as a DDL string. Batches are cut to
+    about ``most_bytes`` of text first; every text stays whole.
     """
     kept = [name for name in df.columns if keep or name != text]
     schema = StructType([df.schema[name] for name in kept] + StructType.fromDDL(added).fields)
@@ -30,7 +31,7 @@ def map_texts(df: DataFrame, text: str, added: str, function: TextFunction, keep
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = schema.names
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, most_bytes):
                 made = function(part)
                 yield pa.RecordBatch.from_arrays([part.column(name) for name in kept] + made, names=names)
 

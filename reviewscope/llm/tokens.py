@@ -51,17 +51,26 @@ _WHOLE = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 #: The character that stands for each byte in a byte-level vocabulary: printable
 #: Latin-1 characters for themselves, the other bytes in order from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_NAMES = np.arange(256, dtype="<u2")
-_BYTE_NAMES[sorted({*range(256)} - {*_PRINTABLE})] = range(0x100, 0x144)
+BYTE_NAMES = np.arange(256, dtype="<u2")
+BYTE_NAMES[sorted({*range(256)} - {*_PRINTABLE})] = range(0x100, 0x144)
 _SLOT_BITS = 21
 
 
 class Encoder:
-    """Token ids of text columns, with a bounded memory of pieces already encoded."""
+    """Token ids of text columns, as the library's ``encode`` gives them, with a bounded memory of pieces already encoded.
 
-    def __init__(self, path: str, most_pieces: int = 2_000_000):
+    As there, the name of a special token inside a text becomes that token, unless
+    ``plain_names`` is set: then names are ordinary text.
+    """
+
+    def __init__(self, path: str, most_pieces: int = 2_000_000, plain_names: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names inside a text are plain text
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.tokenizer.encode_special_tokens = plain_names
+        names = [] if plain_names else [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.longest_name = max(map(len, names), default=0)
+        self.names = re.compile(b"|".join(re.escape(x) for x in sorted(names, key=len, reverse=True))) if names else None
         self.merge = self.tokenizer.model.tokenize
         self.most_pieces = most_pieces
         self._forget()
@@ -74,7 +83,7 @@ class Encoder:
 
     def _learn(self, data: np.ndarray, starts: list[int], ends: list[int]) -> None:
         """Append the ids of new pieces to the memory."""
-        raw, named = data.tobytes(), _BYTE_NAMES[data].tobytes()
+        raw, named = data.tobytes(), BYTE_NAMES[data].tobytes()
         found: list[list[int]] = []
         for a, b in zip(starts, ends):
             if _WHOLE(text := raw[a:b].decode("utf-8", "replace")):
@@ -85,10 +94,22 @@ class Encoder:
         self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(size)])
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(size.sum()))])
 
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in order, and the ids before each text (one entry more than texts)."""
-        texts = Texts(column)
+    def piece_starts(self, texts: Texts) -> np.ndarray:
+        """Sorted byte positions that no token spans; the name of a special token is a piece of its own."""
         starts = cut_points(texts.data, texts.bounds)
+        found = [m.span() for m in self.names.finditer(texts.data.tobytes())] if self.names else []
+        if found:
+            first, end = np.array(found).T
+            whole = np.searchsorted(texts.bounds, first, side="right") == np.searchsorted(texts.bounds, end - 1, side="right")
+            first, end = first[whole], end[whole]
+            inside = np.searchsorted(first, starts, side="left") > np.searchsorted(end, starts, side="right")
+            starts = np.union1d(starts[~inside], np.append(first, end[end < len(texts.data)]))
+        return starts
+
+    def encode(self, column: pa.Array | Texts) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in order, and the ids before each text (one entry more than texts)."""
+        texts = column if isinstance(column, Texts) else Texts(column)
+        starts = self.piece_starts(texts)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         ends = np.append(starts[1:], len(texts.data))

@@ -35,7 +35,6 @@ def texts(request, odd_documents, documents):
 
 def encoded(tokenizer_file, text):
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
