@@ -91,6 +91,36 @@ def write_table(df: DataFrame, path: str, mode: str = "append") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def append_once(df: DataFrame, path: str, name: str) -> None:
+    """Add the rows of ``df`` to the Parquet table at ``path`` once, however often it is called with this ``name``.
+
+    The rows are first stored in a folder within the table that readers skip, and
+    only then do its files move into the table, each by one rename. A call that
+    repeats one that was stopped moves what is left and computes nothing again.
+    """
+    staged = f"{path.rstrip('/')}/_added-{name}"
+    store_once(df, staged)
+    fs, folder = _fs_path(df.sparkSession, staged)
+    for status in fs.listStatus(folder):
+        file = status.getPath().getName()
+        if file.startswith("part-") and not fs.rename(status.getPath(), _fs_path(df.sparkSession, f"{path.rstrip('/')}/{name}-{file}")[1]):
+            raise OSError(f"cannot move {file} into {path}")
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Store ``df`` at ``path`` in place of the table there, which ``df`` may read.
+
+    The new table is complete before it takes the place of the old one, which
+    stays beside it in a folder that readers skip.
+    """
+    spark, mark = df.sparkSession, uuid.uuid4().hex
+    fs, old = _fs_path(spark, path)
+    new, aside = (_fs_path(spark, f"{old.getParent().toString()}/_{word}-{mark}")[1] for word in ("new", "replaced"))
+    write_table(df, new.toString(), "errorifexists")
+    if fs.exists(old) and not fs.rename(old, aside) or not fs.rename(new, old):
+        raise OSError(f"cannot replace the table at {path}")
+
+
 ORDER_KEYED_TABLES = ("shop_orders", "order_items", "order_payments", "order_reviews")
 
 
