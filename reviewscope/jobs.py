@@ -1,7 +1,7 @@
 """One entry point per query: ``job(spark, tables_dir) -> DataFrame``.
 
-Each job reads the stored tables under ``tables_dir`` and returns its result
-as a lazy DataFrame; the caller decides whether to show, collect or store it.
+Each job reads the stored tables under ``tables_dir`` and returns its result as a
+DataFrame. Some store intermediate results in the checkpoint folder when called.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from reviewscope.functions.metrics import is_negative
 from reviewscope.plans import analyses as A
-from reviewscope.plans import classifier, costs, estimates, geography, graph, ingest, quality
+from reviewscope.plans import (
+    adjusted, catalog, classifier, cohorts, complaints, costs, estimates, geography, graph, ingest, promises, quality, sellers_watch)
 from reviewscope.plans import relations as R
 from reviewscope.plans import synthesis as D
 from reviewscope.schema import LOAD_ORDER
@@ -388,3 +389,46 @@ def cancellation_share_by_state(spark: SparkSession, tables_dir: str) -> DataFra
     """Share of orders canceled or unavailable per customer state and purchase month."""
     m = _m(spark, tables_dir)
     return A.cancellation_share_by_state(m.orders, m.customers)
+
+
+# Follow-up analyses
+
+def seller_watch_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sellers flagged month by month over the past twelve months: new, ongoing, cleared or unrated."""
+    m = _m(spark, tables_dir)
+    return sellers_watch.seller_watch_history(m.orders, m.facts, m.items)
+
+
+def delivery_promise_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late share per month and state, beside the one that promises drawn from earlier deliveries would have had."""
+    m = _m(spark, tables_dir)
+    return promises.delivery_promise_backtest(m.orders, m.customers)
+
+
+def open_order_late_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders under way with the chance that each misses its promised date, given the time it has taken so far."""
+    m = _m(spark, tables_dir)
+    return promises.open_order_late_risk(m.orders, m.customers)
+
+
+def category_complaint_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty words that most set apart the negative comments on each flagged category."""
+    m = _m(spark, tables_dir).materialize("category_pairs")
+    return complaints.category_complaint_terms(m.category_pairs, m.reviews)
+
+
+def profile_sql_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the tables and the latest reviews by name in SQL; rows, NULLs and distinct values of every column."""
+    return catalog.profile_columns(spark, catalog.publish_tables(spark, tables_dir))
+
+
+def cohort_retention_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers by month of first purchase: how many return in later months, and what they have spent so far."""
+    m = _m(spark, tables_dir)
+    return cohorts.cohort_retention_value(m.orders, m.customers, m.items)
+
+
+def adjusted_factor_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative rate of each delivery class, state, payment type and category, raw and with the other factors held equal."""
+    m = _m(spark, tables_dir)
+    return adjusted.adjusted_factor_rates(adjusted.order_levels(m.paid, m.customers, m.orders, m.items, m.products, m.translation))

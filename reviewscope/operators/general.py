@@ -100,17 +100,27 @@ def flag_over_baseline(rates: DataFrame, rate_col: str, baseline: Column,
         F.when(F.col(rate_col) > baseline * factor, F.lit(ABOVE)).otherwise(F.lit(NORMAL)))
 
 
+def exceeds_spread(r: Column, n: Column, s: Column, q: Column, sigmas: float | Decimal | int = 1) -> Column:
+    """True when the integer ``r`` exceeds the mean by ``sigmas`` sample deviations, compared exactly.
+
+    The group has ``n`` values with sum ``s`` and sum of squares ``q``: that is when
+    ``d = n*r - s`` is positive and ``d^2 (n-1) > sigmas^2 n (n*q - s^2)``. One value has no deviation.
+    """
+    big = "decimal(38,0)"
+    count, total = n.cast(big), s.cast(big)
+    d = count * r.cast(big) - total
+    k = Decimal(str(sigmas))
+    return (n >= 2) & (d > 0) & (d * d * (count - 1) > F.lit(k * k) * count * (count * q.cast(big) - total * total))
+
+
 def flag_over_spread(rates: DataFrame, rate_col: str, sigmas: float | Decimal | int = 1,
                      mean_col: str = "avg_rate", stddev_col: str = "stddev_rate",
                      status_col: str = "status") -> DataFrame:
     """Flag groups whose rate exceeds the unweighted mean plus ``sigmas`` sample deviations.
 
     Mean and deviation are taken over the rates of the given groups, each
-    group once. The test uses their exact values: with rates ``r`` in
-    hundredths, ``n`` groups, sum ``S`` and sum of squares ``Q``, a rate is
-    flagged when ``d = n*r - S`` is positive and ``d^2 (n-1) > sigmas^2 n (nQ - S^2)``.
-    One group has no deviation and is never flagged. The displayed mean and
-    deviation are rounded to two places.
+    group once, by :func:`exceeds_spread`. One group is never flagged. The displayed
+    mean and deviation are rounded to two places.
     """
     r = (F.col(rate_col) * 100).cast("long")
     stats = rates.agg(F.struct(
@@ -120,10 +130,8 @@ def flag_over_spread(rates: DataFrame, rate_col: str, sigmas: float | Decimal |
     ).alias("stats")).scalar()
     big = "decimal(38,0)"
     n, s, q = stats["n"].cast(big), stats["s"].cast(big), stats["q"].cast(big)
-    d = n * r.cast(big) - s
     spread = n * q - s * s
-    k = Decimal(str(sigmas))
-    above = (stats["n"] >= 2) & (d > 0) & (d * d * (n - 1) > F.lit(k * k) * n * spread)
+    above = exceeds_spread(r, stats["n"], stats["s"], stats["q"], sigmas)
     variance = (spread.cast("double") / (n * (n - 1)).cast("double"))
     return (rates
             .withColumn(mean_col, round_mean(stats["s"], stats["n"] * 100, 2, "decimal(5,2)"))

@@ -92,11 +92,17 @@ def on_time_orders(facts: DataFrame) -> DataFrame:
                  .select("order_id", "customer_id", "review_score", "expectation_gap"))
 
 
+def with_distinct(orders: DataFrame, items: DataFrame, column: str) -> DataFrame:
+    """Each order with each distinct value that its items have in ``column``.
+
+    The items are shuffled once, by order: repeats are dropped in the partitions of that join.
+    """
+    return orders.join(items.select("order_id", column), "order_id").distinct()
+
+
 def order_seller_pairs(on_time: DataFrame, items: DataFrame) -> DataFrame:
     """One row per on-time order and distinct seller among its items."""
-    sellers = items.select("order_id", "seller_id").distinct()
-    return (on_time.select("order_id", "review_score").join(sellers, "order_id")
-                   .select("order_id", "seller_id", "review_score"))
+    return with_distinct(on_time.select("order_id", "review_score"), items, "seller_id").select("order_id", "seller_id", "review_score")
 
 
 def category_labels(products: DataFrame, translation: DataFrame) -> DataFrame:
@@ -120,10 +126,7 @@ def order_category_pairs(on_time: DataFrame, items: DataFrame, products: DataFra
     Items whose product is missing drop out; two source categories sharing an
     English name give one label.
     """
-    # Distinct items first: a hot order shrinks to its distinct products before any join.
-    # The review score rides along, so the on-time orders are joined only once.
-    order_products = (items.select("order_id", "product_id").distinct()
-                           .join(on_time.select("order_id", "review_score"), "order_id"))
+    order_products = with_distinct(on_time.select("order_id", "review_score"), items, "product_id")
     return (order_products.join(category_labels(products, translation), "product_id")
                           .select("order_id", "category", "review_score").distinct())
 
