@@ -19,7 +19,7 @@ TextFunction = Callable[[pa.RecordBatch], list[pa.Array]]
 
 
 def map_texts(df: DataFrame, text: str, added: str, function: TextFunction, keep: bool = False,
-              most_bytes: int = 8 << 20) -> DataFrame:
+              most_bytes: int = 2 << 20) -> DataFrame:
     """Replace column ``text`` by the columns that ``function`` makes from each batch, or add them to it (``keep``).
 
     ``added`` declares the new columns as a DDL string. Batches are cut to
@@ -38,6 +38,13 @@ def map_texts(df: DataFrame, text: str, added: str, function: TextFunction, keep
     return df.mapInArrow(run, schema)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as no column of ``df`` has."""
+    while name.lower() in map(str.lower, df.columns):
+        name = f"_{name}"
+    return name
+
+
 def count_words(part: pa.RecordBatch) -> list[pa.Array]:
     """Words of each text in column ``text``."""
     _, _, before = Texts(part.column("text")).words()

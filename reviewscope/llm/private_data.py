@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewscope.llm.frames import map_texts
+from reviewscope.llm.frames import free_name, map_texts
 from reviewscope.llm.words import Texts
 
 Span = tuple[int, int, int]  # start, kind, end
@@ -183,18 +183,24 @@ def mask(text: str, spans: list[Span]) -> str:
 
 
 def mask_personal_data(documents: DataFrame) -> DataFrame:
-    """The documents with personal data masked in ``text`` and ``n_chars``, if there is one, adjusted."""
+    """The documents with personal data masked in ``text``, and ``n_chars``, if there is one, adjusted.
+
+    Null texts stay null; texts without personal data, very long ones and repeated rows
+    are kept as they are, and no rows give no rows.
+    """
+    changed = free_name(documents, "changed")
+
     def masked(part: pa.RecordBatch) -> list[pa.Array]:
         column = part.column("text")
         found = _scan(part)
-        changed = {i: mask(column[i].as_py(), base + more) for i, (base, more) in enumerate(found) if base or more}
-        return [pa.array([changed.get(i) for i in range(len(found))], pa.string())]
+        texts = [mask(column[i].as_py(), base + more) if base or more else column[i].as_py() for i, (base, more) in enumerate(found)]
+        return [pa.array(texts, pa.string()), pa.array([bool(base or more) for base, more in found])]
 
-    rows = map_texts(documents.select(F.struct("*").alias("row"), "text"), "text", "masked string", masked)
-    new = {"text": F.coalesce("masked", "row.text")}
+    rows = map_texts(documents, "text", f"text string, {changed} boolean", masked)
     if "n_chars" in documents.columns:
-        new["n_chars"] = F.when(F.col("masked").isNotNull(), F.length("masked").cast(documents.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
-    return rows.select(*[new.get(name, F.col(f"row.`{name}`")).alias(name) for name in documents.columns])
+        length = F.length("text").cast(documents.schema["n_chars"].dataType)
+        rows = rows.withColumn("n_chars", F.when(F.col(changed), length).otherwise(F.col("n_chars")))
+    return rows.select(*[F.col(f"`{name}`") for name in documents.columns])
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reviewscope.llm.frames import map_texts
+from reviewscope.llm.frames import free_name, map_texts
 from reviewscope.llm.words import Texts, hash_runs, hash_windows, mix
 from reviewscope.sources.store import spool
 
@@ -146,10 +147,21 @@ def judge_documents(documents: DataFrame, least: float = 0.5) -> DataFrame:
 
 
 def keep_good_documents(documents: DataFrame, least: float = 0.5) -> DataFrame:
-    """The kept documents, with their own columns."""
+    """The kept documents, with their own columns, judged as by :func:`judge_documents`.
+
+    Documents with a null or empty text are never kept. Equal rows are judged alike
+    and all kept or all dropped; very long texts are judged whole; no rows give no rows.
+    """
     chances = _chances(map_texts(documents.select("text"), "text", FIGURES, text_figures))
-    rows = map_texts(documents.select(F.struct("*").alias("row"), "text"), "text", FIGURES, text_figures)
-    return _judged(rows, chances, least).filter("kept").select("row.*")
+    name = free_name(documents, "figures")
+    fields = StructType.fromDDL(FIGURES).names
+
+    def figures(part: pa.RecordBatch) -> list[pa.Array]:
+        return [pa.StructArray.from_arrays(text_figures(part), names=fields)]
+
+    rows = map_texts(documents, "text", f"{name} struct<{FIGURES.replace(' long', ': bigint')}>", figures, keep=True)
+    whole = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")
+    return _judged(rows.select(whole, f"{name}.*"), chances, least).filter("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

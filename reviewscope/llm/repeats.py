@@ -25,7 +25,7 @@ from reviewscope.sources.store import spool
 LENGTH, SYMBOL = 100, 50
 DEPTH = LENGTH // SYMBOL
 #: Bytes of surroundings in a shard, and after which the shards at hand are merged.
-SHARD_BYTES, MERGED_BYTES = 1 << 20, 8 << 20
+SHARD_BYTES, MERGED_BYTES = 1 << 19, 3 << 19
 #: Windows are anchored in blocks that fit a processor's cache; a multiple of 128.
 BLOCK = 1 << 14
 _BASE = 0x9E3779B97F4A7C15
@@ -62,22 +62,30 @@ def _anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def anchored_windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of consecutive windows with one anchor: first and last window, anchor, and how often it occurs there (1 or 2)."""
-    if len(texts.data) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    blocks = [_anchors(texts.data[at:at + BLOCK + LENGTH - 1]) for at in range(0, len(texts.data) - LENGTH + 1, BLOCK)]
-    least, tied = (np.concatenate(x) for x in zip(*blocks))
-    edge = np.zeros(len(least) + 1, np.int64)  # windows that cross from one text to the next belong to none
-    np.add.at(edge, np.clip(np.maximum(texts.bounds[1:] - LENGTH + 1, texts.bounds[:-1]), 0, len(least)), 1)
-    np.add.at(edge, np.clip(texts.bounds[1:], 0, len(least)), -1)
-    inside = np.cumsum(edge[:-1]) == 0
-    new = np.append(True, (least[1:] != least[:-1]) | (inside[1:] != inside[:-1]))
-    new[texts.bounds[:-1][texts.bounds[:-1] < len(least)]] = True
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(least)) - 1
-    twice = np.add.reduceat(tied.astype(np.int64), first) > 0
-    kept = inside[first]
-    return first[kept], last[kept], mix(least[first[kept]] >> np.uint64(7)), 1 + twice[kept]
+    """Runs of consecutive windows with one anchor: first and last window, anchor, and how often it occurs there (1 or 2).
+
+    Runs end with their block, so an anchor near its end can come twice.
+    """
+    found = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]]
+    last_starts = np.maximum(texts.bounds[1:] - LENGTH, texts.bounds[:-1] - 1)  # no window crosses into the next text
+    for at in range(0, len(texts.data) - LENGTH + 1, BLOCK):
+        least, tied = _anchors(texts.data[at:at + BLOCK + LENGTH - 1])
+        a, b = np.searchsorted(texts.bounds[1:], at, side="right"), np.searchsorted(texts.bounds[:-1], at + len(least))
+        edge = np.zeros(len(least) + 1, np.int8)
+        starts, ends = np.clip(texts.bounds[a:b] - at, 0, len(least)), np.clip(last_starts[a:b] + 1 - at, 0, len(least))
+        filled = starts < ends
+        edge[starts[filled]] += 1
+        edge[ends[filled]] -= 1
+        inside = np.cumsum(edge[:-1], dtype=np.int8) > 0
+        new = np.append(True, (least[1:] != least[:-1]) | (inside[1:] != inside[:-1]))
+        new[starts[filled]] = True
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(least)) - 1
+        twice = np.logical_or.reduceat(tied, first)
+        kept = inside[first]
+        for column, values in zip(found, (first + at, last + at, mix(least[first] >> np.uint64(7)), 1 + twice.astype(np.int64))):
+            column.append(values[kept])
+    return tuple(map(np.concatenate, found))
 
 
 class Transform:
@@ -164,7 +172,7 @@ def _anchor_counts(row: dict) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _surroundings(left: pa.Table, right: pa.Table) -> pa.Table:
-    """The surroundings of a chunk's anchors that occur twice in the corpus."""
+    """The surroundings of a chunk's anchors that occur twice in the corpus; ``content`` is null for copies within the chunk."""
     row = next(rows_of(left.to_batches()))
     texts = chunk_texts(row)
     first, last, anchor, _ = anchored_windows(texts)
@@ -172,13 +180,19 @@ def _surroundings(left: pa.Table, right: pa.Table) -> pa.Table:
     some = joined_totals(right)[which] > 1 if len(which) else np.zeros(0, bool)
     first, end, anchor = first[some], last[some] + LENGTH, anchor[some]
     text = np.searchsorted(texts.bounds, first, side="right") - 1
-    sizes = end - first
-    edges = np.append(0, np.cumsum(sizes))
-    data = texts.data[np.repeat(first - edges[:-1], sizes) + np.arange(edges[-1])]
-    content = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data.tobytes())])
-    return pa.table([pa.array(anchor.view(np.int64)), content.cast(pa.binary()), pa.array(row["doc_ids"], pa.int64()).take(pa.array(text)),
-                     pa.array(np.full(len(first), row["chunk"])), pa.array(text), pa.array(first - texts.bounds[text])],
-                    names=["anchor", "content", "doc_id", "chunk", "text", "start"])
+    raw = texts.data.tobytes()
+    # Equal surroundings in this chunk travel once; the others are copies of the first of them.
+    doc_ids = pa.array(row["doc_ids"], pa.int64()).take(pa.array(text))
+    place = np.lexsort((first, text, doc_ids.fill_null(0).to_numpy(), doc_ids.is_null().to_numpy(zero_copy_only=False)))
+    known, own = set(), [None] * len(first)
+    for i, a, b in zip(place.tolist(), first[place].tolist(), end[place].tolist()):
+        surrounding = raw[a:b]
+        if surrounding not in known:
+            known.add(surrounding)
+            own[i] = surrounding
+    return pa.table([pa.array(anchor.view(np.int64)), pa.array(own, pa.binary()), doc_ids,
+                     pa.array(np.full(len(first), row["chunk"])), pa.array(text), pa.array(first - texts.bounds[text]), pa.array(end - first)],
+                    names=["anchor", "content", "doc_id", "chunk", "text", "start", "size"])
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +217,10 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         copies = []
-        for key, own, doc_id, chunk, text, start in zip(*(c.to_pylist() for c in batch.columns)):
+        for key, own, doc_id, chunk, text, start, length in zip(*(c.to_pylist() for c in batch.columns)):
+            if own is None:
+                copies.append((chunk, text, start, start + length))
+                continue
             if key != anchor:
                 if len(group) > 1 or group and len(group[0][-1]) > LENGTH:
                     held += group
@@ -213,7 +230,7 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         held, size = [], 0
                 group, anchor, content = [], key, None
             if own == content:
-                copies.append((chunk, text, start, start + len(own)))
+                copies.append((chunk, text, start, start + length))
             else:
                 content = own
                 group.append(((doc_id is None, doc_id or 0), chunk, text, start, own))
@@ -229,10 +246,10 @@ def _removed(chunks: DataFrame, spans: DataFrame) -> DataFrame:
         row = next(rows_of(left.to_batches()))
         texts = chunk_texts(row)
         text, start, end = (right.column(n).to_numpy() for n in ("text", "start", "end"))
-        change = np.zeros(len(texts.data) + 1, np.int64)
+        change = np.zeros(len(texts.data) + 1, np.int32)
         np.add.at(change, texts.bounds[text] + start, 1)
         np.add.at(change, texts.bounds[text] + end, -1)
-        gone = np.cumsum(change[:-1]) > 0
+        gone = np.cumsum(change[:-1], dtype=np.int32) > 0
         rows = []
         for doc_id, a, b in zip(row["doc_ids"], texts.bounds[:-1].tolist(), texts.bounds[1:].tolist()):
             edges = np.flatnonzero(np.diff(gone[a:b], prepend=False, append=False))
@@ -255,7 +272,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     chunks = text_chunks(documents)
     totals = total_counts(chunks, _anchor_counts).select("chunk", "part", "n", "totals")
     around = (chunks.groupBy("chunk").cogroup(totals.groupBy("chunk"))
-                    .applyInArrow(_surroundings, "anchor long, content binary, doc_id long, chunk long, text long, start long"))
+                    .applyInArrow(_surroundings, "anchor long, content binary, doc_id long, chunk long, text long, start long, size long"))
     place = ["anchor", "content", F.asc_nulls_last("doc_id"), "chunk", "text", "start"]
     spans = around.repartition("anchor").sortWithinPartitions(*place).mapInArrow(_spans, "chunk long, text long, start long, end long")
     return _removed(chunks, spool(spans))

@@ -70,7 +70,7 @@ def shared_groups(members: np.ndarray, percent: int) -> np.ndarray:
     while size and SIZE_STEP ** step <= size * 100 / percent + 1e-6:
         most = int(np.ceil(SIZE_STEP ** (step + 1))) * 2 * (100 - percent) // (100 + percent)
         if most:
-            groups = most * 9 // 8 + 3
+            groups = most * 2 + 3
             group = (members >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)  # ascending, as members are
             first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
             salt = mix(np.array([step + 1], np.uint64) * _ODD)
@@ -157,8 +157,9 @@ class CountTree:
         leaves = leaf + allowed(self.corners[:, leaf:last], self.sorted_sizes[leaf * LEAF:last * LEAF:LEAF])
         if begin >= end or not len(leaves):
             return self.order[:0]
-        begin, end_ = max(begin, int(leaves[0]) * LEAF), min(end, int(leaves[-1] + 1) * LEAF)
-        return self.order[begin + allowed(self.points[:, begin:end_], self.sorted_sizes[begin:end_])]
+        inside = (leaves[:, None] * LEAF + np.arange(LEAF)).ravel()  # only boxes that allow a link are opened
+        inside = inside[(inside >= begin) & (inside < end)]
+        return self.order[inside[allowed(self.points[:, inside], self.sorted_sizes[inside])]]
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
