@@ -8,8 +8,9 @@ until the words are used up (Rosén's Pareto sampling, with its fixed size
 counted in words). A document longer than what is left is passed over, and
 those after it fill the rest.
 
-All documents of a source have the same inclusion probability, so that the mix
-keeps the source's own composition; the ranks are then a plain random order.
+Longer documents are more likely to be drawn than short ones, by up to as much as
+leaves every probability between 0 and 1, and so that the words expected from a
+source are still its target.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from reviewscope.llm.frames import count_words, map_texts, running_total
 from reviewscope.sources.store import spool
 
+#: A text of so many characters lies half way between the least and the most preferred.
+PREFERRED_LENGTH = 2000
 #: So many words of a source, or as many as its gap, are searched for fillers at a time.
 _STRETCH = 1 << 20
 
@@ -33,6 +36,12 @@ def _draw(seed: int) -> Column:
     return (bits.cast("double") + 0.5) / float(1 << 53)
 
 
+def _pull() -> Column:
+    """How strongly a document is preferred, from 0 for an empty text towards 1 for a very long one."""
+    length = F.coalesce(F.length("text"), F.lit(0))
+    return length / (length + PREFERRED_LENGTH)
+
+
 def _odds(p: Column) -> Column:
     return p / (1 - p)
 
@@ -60,13 +69,15 @@ def source_targets(sources: DataFrame, weights: Sequence[float], most_copies: fl
 
 
 def _ranked(documents: DataFrame, shares: DataFrame) -> DataFrame:
-    """Documents with their source's shares, whole copies and Pareto rank (null: nothing left to draw)."""
+    """Documents with their source's shares, whole copies, inclusion probability beyond these and Pareto rank (null: nothing left to draw)."""
     s = shares.select(F.col("source").alias("_source"), *[c for c in shares.columns if c != "source"])
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     odd = F.col("ratio") - F.col("whole")
+    probability = odd + odd * (1 - odd) * (F.col("pull") - F.col("mean_pull"))
     return (documents.join(s, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
                      .withColumn("ratio", ratio).withColumn("whole", F.floor("ratio"))
-                     .withColumn("rank", F.when(odd > 0, _odds(F.col("draw")) / _odds(odd))))
+                     .withColumn("probability", probability)
+                     .withColumn("rank", F.when(odd > 0, _odds(F.col("draw")) / _odds(F.col("probability")))))
 
 
 def _that_fit(stretch: pa.Table) -> pa.Table:
@@ -127,9 +138,11 @@ def sampling_plan(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), mo
     ``last_rank``, up to which documents get one more copy. The fillers
     (``source``, ``rank``) get one more copy too.
     """
-    drawn = documents.select("doc_id", "source", "text", _draw(seed).alias("draw"))
+    drawn = documents.select("doc_id", "source", "text", _draw(seed).alias("draw"), _pull().alias("pull"))
     sizes = spool(map_texts(drawn, "text", "size long", count_words))
-    targets = spool(source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_copies))
+    pulls = sizes.groupBy("source").agg(F.coalesce(F.try_divide(F.sum(F.col("size") * F.col("pull")), F.sum("size")), F.lit(0.0)).alias("mean_pull"))
+    targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_copies)
+    targets = spool(_with(targets, pulls))
     wanted = F.col("target") - F.col("whole") * F.col("source_size")
     left = (_ranked(sizes, targets).filter("rank IS NOT NULL AND size > 0")
             .groupBy("source", "rank").agg(F.sum("size").alias("size"), F.max(wanted).alias("wanted")))
@@ -175,7 +188,7 @@ def mix_sources(documents: DataFrame, **options) -> DataFrame:
     Only the plan, one row for each source, and the few fillers are joined to the texts.
     """
     plan, fillers, _ = sampling_plan(documents, **options)
-    rows = documents.select("source", _draw(options.get("seed", 7)).alias("draw"), F.struct("*").alias("row"))
+    rows = documents.select("source", _draw(options.get("seed", 7)).alias("draw"), _pull().alias("pull"), F.struct("*").alias("row"))
     copies = _copies(rows, plan, fillers).select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
     return copies.select("row.*")
 

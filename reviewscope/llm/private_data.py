@@ -1,9 +1,10 @@
 """Find personal data in texts: patterns propose spans, checksums and nearby words decide.
 
 Mail and IP addresses, card numbers (Luhn) and international phone numbers need
-no context. Account numbers pass the mod-97 check or need a word such as "iban"
-near them; national phone numbers, identity numbers and access keys count only
-with a fitting word near them.
+no context. Every other span has a score: its pattern gives a part, a passed check
+(mod-97 for account numbers) and a fitting word just before it, such as "iban",
+raise it, and words of other numbers, such as "invoice", lower it. It counts from
+``LEAST`` on, so one of check and fitting word is enough.
 """
 
 from __future__ import annotations
@@ -30,7 +31,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-#: Kind and pattern of numbers that count only with a fitting word nearby.
+#: What adds up to a span's score, and the score from which on it counts.
+BY_PATTERN, BY_CHECK, BY_WORD, BY_OTHER_WORD, LEAST = 0.4, 0.5, 0.4, -0.1, 0.65
+_OTHER_WORD = re.compile(r"(?i)\b(?:invoice|order|isbn|tracking|version|serial)\b")
+
+#: Kind, pattern and fitting words of numbers that have no check.
 _WITH_WORD = (
     (5, re.compile(r"(?<![0-9+(])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])"), re.compile(r"(?i)\b(?:phone|tel|telephone|mobile|fax|call)\b")),
     (6, re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"), re.compile(r"(?i)\b(?:ssn|social security|identity number)\b")),
@@ -49,6 +54,7 @@ _ACCOUNT_LENGTHS = {country: length for length, countries in {
 
 #: A word, what separates it from the key, and the whole key; a final dot ends the sentence.
 _KEY = re.compile(r"(?i)(?:\b|_)(?:token|secret|password|key)\b\W{1,5}?([A-Z0-9_/+][A-Z0-9_/+.=-]{18,}[A-Z0-9_/+=-])", re.ASCII)
+_KEY_WORD = re.compile(r"(?i)(?:\b|_)(?:token|secret|password|key)\b")
 _DIGIT = re.compile(r"[0-9]")
 _LONGEST_WORD = len("_password") + 5
 
@@ -87,17 +93,21 @@ def _account_end(candidate: str) -> int:
     return ends[0] if ends and candidate[ends[0]:ends[0] + 1] in ("", " ") else len(candidate)
 
 
+def score(text: str, start: int, word: re.Pattern, checked: bool = False) -> float:
+    """The score of a span that starts at ``start``, from its check and the words just before it."""
+    before = max(0, start - _NEAR), start
+    return BY_PATTERN + BY_CHECK * checked + BY_WORD * bool(word.search(text, *before)) + BY_OTHER_WORD * bool(_OTHER_WORD.search(text, *before))
+
+
 def _accounts(text: str) -> list[Span]:
-    """Account numbers that pass their check, then those with only a fitting word before them."""
-    passed, named = [], []
+    """Account numbers that score high enough, those that pass their check first."""
+    passed, others = [], []
     for m in _ACCOUNT.finditer(text):
         start, own = m.start(), _account_end(m[1])
         good = next((end for end in sorted({own, len(m[1])}) if passes_mod97(m[1][:end])), None)
-        if good:
-            passed.append((start, 4, start + good))
-        elif _ACCOUNT_WORD.search(text, max(0, start - _NEAR), start):
-            named.append((start, 4, start + own))
-    return passed + named
+        if score(text, start, _ACCOUNT_WORD, bool(good)) >= LEAST:
+            (passed if good else others).append((start, 4, start + (good or own)))
+    return passed + others
 
 
 def _keys(text: str) -> list[Span]:
@@ -105,7 +115,7 @@ def _keys(text: str) -> list[Span]:
     found, match = [], _KEY.search(text)
     while match:
         at = match.end(1)
-        if _DIGIT.search(match[1]):
+        if _DIGIT.search(match[1]) and score(text, match.start(1), _KEY_WORD) >= LEAST:
             found.append((match.start(1), 7, at))
         else:
             at -= _LONGEST_WORD  # the run may end in a word that a key follows
@@ -137,7 +147,7 @@ def find_spans(text: str) -> tuple[list[Span], list[Span]]:
         add(*span, around=True)
     for kind, pattern, word in _WITH_WORD:
         for m in pattern.finditer(text):
-            if word.search(text, max(0, m.start() - _NEAR), m.start()):
+            if score(text, m.start(), word) >= LEAST:
                 add(m.start(), kind, m.end(), around=False)
     for span in _keys(text):
         add(*span, around=True)

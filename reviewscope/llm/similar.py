@@ -70,7 +70,7 @@ def shared_groups(members: np.ndarray, percent: int) -> np.ndarray:
     while size and SIZE_STEP ** step <= size * 100 / percent + 1e-6:
         most = int(np.ceil(SIZE_STEP ** (step + 1))) * 2 * (100 - percent) // (100 + percent)
         if most:
-            groups = most * 2 + 3
+            groups = most * 5 // 4 + 6
             group = (members >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)  # ascending, as members are
             first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
             salt = mix(np.array([step + 1], np.uint64) * _ODD)
@@ -85,11 +85,13 @@ def _described(chunks: DataFrame, width: int, percent: int) -> DataFrame:
     """Each text's place in the chunks (``text_id``), set size, set name (``node``) and keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            sizes, names, keys = [], [], []
+            sizes, names, keys, seen = [], [], [], set()
             for members in shingle_sets(chunk_texts(row, lower=True), width):
+                name = set_name(members) if len(members) else None
                 sizes.append(len(members))
-                names.append(set_name(members) if len(members) else None)
-                keys.append(shared_groups(members, percent))
+                names.append(name)
+                keys.append(shared_groups(members[:0] if name in seen else members, percent))  # a set needs its keys once
+                seen.add(name)
             bounds = np.cumsum([0, *map(len, keys)])
             ids = (row["chunk"] << _TEXT_BITS) + np.arange(len(sizes))
             yield pa.RecordBatch.from_arrays(

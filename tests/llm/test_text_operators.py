@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reviewscope.llm import language_model, mixing, nearest, packing, private_data, quality, similar, token_files
@@ -113,6 +114,19 @@ def test_a_long_document_leaves_room_for_those_that_fit(spark):
     assert abs(sum(r.taken for r in found) - found[0].target) <= 25
 
 
+def test_documents_are_drawn_as_often_as_their_probability_says(spark):
+    """Words made up for the test: short and long texts in one source, of which a part is wanted once more."""
+    made = [(i, "a" if i % 4 else "b", "w " * (20 if i % 3 else 1000)) for i in range(20_000)]
+    documents = spark.createDataFrame(made, "doc_id long, source string, text string").repartition(8)
+    plan, fillers, sizes = mixing.sampling_plan(documents)
+    found = (mixing._copies(sizes, plan, fillers).groupBy("source", "size")
+             .agg(F.avg(F.col("copies") - F.col("whole")).alias("drawn"), F.avg("probability").alias("probability"), F.count("*").alias("n")).collect())
+    chances = {(r.source, r.size): r.probability for r in found}
+    for r in found:
+        assert abs(r.drawn - r.probability) < 5 * (r.probability * (1 - r.probability) / r.n) ** 0.5 + 0.01, r
+    assert any(chances[s, 1000] > chances[s, 20] + 0.02 for s in "ab")
+
+
 def test_mixed_documents_repeat_as_planned(texts):
     plan = Counter()
     for r in mixing.mixed_sizes(texts).collect():
@@ -229,6 +243,14 @@ def test_a_nearby_word_is_enough_for_an_account_number():
     assert found_pieces("the part is BE00 5390 0754 7034 BIC", "account") == []
 
 
+def test_checks_and_nearby_words_add_up():
+    # Made up for the test.
+    word = private_data._ACCOUNT_WORD
+    plain, named, other = (private_data.score(f"{before} X", len(before) + 1, word) for before in ("see", "iban", "invoice"))
+    assert other < plain < private_data.LEAST < named < private_data.score("iban X", 5, word, checked=True)
+    assert found_pieces("invoice phone 555-010-1234", "national_phone") and not found_pieces("invoice 555-010-1234", "national_phone")
+
+
 def test_access_keys_are_found_whole():
     # Made up for the test: no real keys.
     for key in ("abcdefgh" * 40 + "1", "x" * 70 + "7" + "y" * 300, "wJalrXUtn/K7MDENG/bPxRfi+CYEXAMPLE/KEYab", "/abc+" * 5 + "12==",
