@@ -4,9 +4,8 @@ Examples are the dated reviewed delivered orders; the label is a negative
 score. Features never use the review of the scored order: the expectation
 gap (with late and missing-gap flags), delivery duration, item count,
 customer state and primary payment type (one-hot), and, for the order's
-sellers and category labels, their smoothed negative rates learned from
-training orders only (largest and mean over the order, and how many there
-are). A logistic regression is trained on orders purchased before the split
+sellers and category labels, their smoothed negative rates among other
+training orders (largest and mean over the order, and how many there are). A logistic regression is trained on orders purchased before the split
 date and scores the rest.
 
 Seller and category rates are grouped aggregates joined back by key, so no
@@ -32,19 +31,18 @@ SPLIT_DATE = dt.date(2021, 7, 1)
 PRIOR_WEIGHT = 20.0
 
 
-def _smoothed_rates(pairs: DataFrame, key: str, train: DataFrame) -> DataFrame:
-    """Per ``key``: negative rate over training orders, shrunk toward the training rate."""
-    prior = train.agg(F.avg("label")).scalar()
-    g = pairs.join(train.select("order_id", "label"), "order_id").groupBy(key).agg(
-        F.sum("label").alias("neg"), F.count(F.lit(1)).alias("n"))
-    return g.select(key, ((F.col("neg") + prior * PRIOR_WEIGHT) / (F.col("n") + PRIOR_WEIGHT)).alias("rate"))
+def _order_rate_features(pairs: DataFrame, key: str, examples: DataFrame, prefix: str) -> DataFrame:
+    """Largest and mean negative rate of an order's ``key`` values, and how many there are.
 
-
-def _order_rate_features(pairs: DataFrame, key: str, rates: DataFrame, prefix: str, prior) -> DataFrame:
-    """Largest and mean rate of an order's ``key`` values, and how many there are."""
-    r = pairs.join(rates, key, "left").withColumn("rate", F.coalesce("rate", prior))
-    return r.groupBy("order_id").agg(F.max("rate").alias(f"{prefix}_max"), F.avg("rate").alias(f"{prefix}_mean"),
-                                     F.count(F.lit(1)).cast("double").alias(f"{prefix}_count"))
+    Rates come from training orders (``known`` = 1), without the order itself, and are
+    shrunk toward the ``prior``, the rate of all other training orders.
+    """
+    pairs = pairs.join(examples.select("order_id", "known", "own", "prior"), "order_id")
+    counts = pairs.filter("known = 1").groupBy(key).agg(F.sum("own").alias("negative"), F.count(F.lit(1)).alias("n"))
+    others = F.coalesce("n", F.lit(0)) - F.col("known")
+    rate = (F.coalesce("negative", F.lit(0)) - F.col("own") + F.col("prior") * PRIOR_WEIGHT) / (others + PRIOR_WEIGHT)
+    return (pairs.join(counts, key, "left").withColumn("rate", rate).groupBy("order_id")
+                 .agg(F.max("rate").alias(f"{prefix}_max"), F.avg("rate").alias(f"{prefix}_mean"), F.count(F.lit(1)).cast("double").alias(f"{prefix}_count")))
 
 
 def negative_review_examples(facts: DataFrame, orders: DataFrame, customers: DataFrame, primary: DataFrame,
@@ -56,16 +54,16 @@ def negative_review_examples(facts: DataFrame, orders: DataFrame, customers: Dat
     base = (facts.join(purchased, "order_id")
                  .select("order_id", "customer_id", "purchased", "expectation_gap", "delivery_duration",
                          is_negative().cast("double").alias("label")))
-    train = base.filter(F.col("purchased") < F.lit(split_date))
-    prior = train.agg(F.avg("label")).scalar()
+    known = (F.col("purchased") < F.lit(split_date)).cast("int")
+    base = base.withColumn("known", known).withColumn("own", F.col("known") * F.col("label"))
+    total = base.agg(F.struct(F.sum("own").alias("negative"), F.sum("known").alias("n")).alias("total")).scalar()
+    base = base.withColumn("prior", F.coalesce(F.try_divide(total["negative"] - F.col("own"), total["n"] - F.col("known")), F.lit(0.0)))
     sellers = items.select("order_id", "seller_id").distinct()
     labels = (items.select("order_id", "product_id").distinct()
                    .join(category_labels(products, translation), "product_id")
                    .select("order_id", "category").distinct())
-    seller_feats = _order_rate_features(sellers, "seller_id", _smoothed_rates(sellers, "seller_id", train),
-                                        "seller", prior)
-    category_feats = _order_rate_features(labels, "category", _smoothed_rates(labels, "category", train),
-                                          "category", prior)
+    seller_feats = _order_rate_features(sellers, "seller_id", base, "seller")
+    category_feats = _order_rate_features(labels, "category", base, "category")
     totals = order_totals(items).select("order_id", "item_count")
     gap = F.col("expectation_gap")
     feats = (base.join(customers.select("customer_id", "customer_state"), "customer_id", "left")
@@ -79,7 +77,7 @@ def negative_review_examples(facts: DataFrame, orders: DataFrame, customers: Dat
         gap.isNull().cast("double").alias("gap_missing"),
         F.col("delivery_duration").cast("double").alias("duration"),
         F.coalesce("item_count", F.lit(0)).cast("double").alias("item_count"),
-        *[F.coalesce(c, prior).alias(c) for c in ("seller_max", "seller_mean", "category_max", "category_mean")],
+        *[F.coalesce(c, "prior").alias(c) for c in ("seller_max", "seller_mean", "category_max", "category_mean")],
         *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("seller_count", "category_count")],
         F.coalesce("customer_state", F.lit("?")).alias("state"),
         F.coalesce("payment_type", F.lit("?")).alias("payment"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewscope.schema import LOAD_ORDER, TableSpec
+from reviewscope.sources.store import replace_table
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -54,6 +55,15 @@ def primary_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def orphan_values(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Non-NULL values of the child's column that no parent row has, with their ``row_count``.
+
+    Child rows are counted by value first, so a value that most rows hold is joined once.
+    """
+    values = child.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("row_count"))
+    return values.join(parent.select(F.col(parent_column).alias("_parent")), F.col("value") == F.col("_parent"), "left_anti")
+
+
 def foreign_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Child values with no parent row over every declared reference; NULL children pass."""
     parts = []
@@ -61,12 +71,9 @@ def foreign_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
         for ref in spec.references:
             if ref.parent not in tables:
                 continue
-            parent = tables[ref.parent].select(F.col(ref.parent_column).alias("__parent")).distinct()
-            child = tables[spec.name].select(F.col(ref.column).alias("__child")).filter(F.col("__child").isNotNull())
-            missing = child.join(parent, child["__child"] == parent["__parent"], "left_anti")
-            parts.append(missing.groupBy("__child").agg(F.count(F.lit(1)).alias("row_count"))
-                                .select(F.lit(spec.name).alias("table_name"), F.lit(ref.column).alias("column_name"),
-                                        F.col("__child").cast("string").alias("value"), "row_count"))
+            missing = orphan_values(tables[spec.name], ref.column, tables[ref.parent], ref.parent_column)
+            parts.append(missing.select(F.lit(spec.name).alias("table_name"), F.lit(ref.column).alias("column_name"),
+                                        F.col("value").cast("string").alias("value"), "row_count"))
     return _union(parts)
 
 
@@ -83,6 +90,16 @@ def repair_orphan_categories(products: DataFrame, translation: DataFrame) -> Dat
     return translation.select("product_category_name", "product_category_name_english").unionByName(added)
 
 
+def repair_stored_categories(products: DataFrame, translation_dir: str) -> DataFrame:
+    """Replace the stored translation by the one :func:`repair_orphan_categories` gives, and return what is stored then."""
+    spark = products.sparkSession
+    stored = spark.read.parquet(translation_dir)
+    if missing_categories(products, stored).isEmpty():
+        return stored
+    replace_table(repair_orphan_categories(products, stored), translation_dir)
+    return spark.read.parquet(translation_dir)
+
+
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of each table, repeated rows included."""
     return _union([tables[s.name].agg(F.lit(s.name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))

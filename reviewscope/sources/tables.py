@@ -13,6 +13,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewscope.plans import relations as R
+from reviewscope.schema import LOAD_ORDER
+from reviewscope.sources.store import spool
 
 
 def table_path(root: str, name: str) -> str:
@@ -39,13 +41,17 @@ class Marketplace:
         self._tables: dict[str, DataFrame] = {}
 
     def materialize(self, *names: str) -> "Marketplace":
-        """Checkpoint the named shared relations, in order, for jobs that read them several times.
+        """Store the named shared relations, in order, for jobs that read them several times.
 
-        Each is computed once and later relations build on the stored copy.
+        Each is computed once, later relations build on the stored copy, and each
+        use reads only its own columns. All base tables are listed first, so that the
+        relations belong to one state of them.
         """
-        from reviewscope.sources.store import materialize
+        if self.root:
+            for spec in LOAD_ORDER:
+                self.table(spec.name)
         for name in names:
-            setattr(self, name, materialize(getattr(self, name)))
+            setattr(self, name, spool(getattr(self, name)))
         return self
 
     def table(self, name: str) -> DataFrame:

@@ -18,14 +18,16 @@ file order, batch sizes or restarts.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewscope.plans.ingest import conform_landing_orders
+from reviewscope.plans.ingest import conform_landing_orders, distinct_rows
 from reviewscope.schema import ORDERS
 from reviewscope.sources.csv import read_csv_text
-from reviewscope.sources.store import materialize
+from reviewscope.sources.store import append_once, materialize
 from reviewscope.streaming.changelog import read_batches, write_batch
 
 VERSIONS = T.StructType([T.StructField("order_id", T.StringType()), T.StructField("version", T.StringType())])
@@ -51,7 +53,7 @@ def run_landing_ingest(spark: SparkSession, source_dir: str, orders_dir: str, ou
         paths = [r.path for r in batch.collect()]
         if not paths:
             return
-        conformed = conform_landing_orders(read_csv_text(spark, paths, ORDERS)).distinct()
+        conformed = distinct_rows(conform_landing_orders(read_csv_text(spark, paths, ORDERS), keep_text=True))
         version = F.sha2(F.to_json(F.struct(*ORDERS.column_names, "error")), 256)
         stored = (spark.read.parquet(orders_dir).select("order_id").distinct()
                   .withColumn("__stored", F.lit(True)))
@@ -61,8 +63,8 @@ def run_landing_ingest(spark: SparkSession, source_dir: str, orders_dir: str, ou
                                  .when(F.col("__stored").isNotNull(), "already_stored")))
         write_batch(classified.select("order_id", "version"), f"{out_dir}/versions", batch_id)
         write_batch(classified.filter(F.col("reason").isNotNull())
-                              .select(F.lit(ORDERS.name).alias("table_name"), "reason",
-                                      F.to_json(F.struct(*ORDERS.column_names)).alias("row")),
+                              .select(F.lit(ORDERS.name).alias("table_name"), "reason", F.col("error").alias("columns"),
+                                      F.col("original").alias("row")),
                     f"{out_dir}/quarantine", batch_id)
         write_batch(classified.filter(F.col("reason").isNull()).select(*ORDERS.column_names, "version"),
                     f"{out_dir}/candidates", batch_id)
@@ -89,3 +91,16 @@ def appended_orders(spark: SparkSession, out_dir: str) -> DataFrame:
 def current_orders(spark: SparkSession, orders_dir: str, out_dir: str) -> DataFrame:
     """The stored orders as readers see them: the stored table plus the appended orders."""
     return spark.read.parquet(orders_dir).select(*ORDERS.column_names).unionByName(appended_orders(spark, out_dir))
+
+
+def store_appended_orders(spark: SparkSession, orders_dir: str, out_dir: str) -> DataFrame:
+    """Add the appended orders to the stored ones, once all files of an export have come, and return them.
+
+    From then on they are stored orders: a different version in a later file is rejected.
+    Repeating the call adds nothing.
+    """
+    appended = appended_orders(spark, out_dir)
+    last = read_batches(spark, f"{out_dir}/versions", VERSIONS).agg(F.max("batch_id")).first()[0]
+    new = appended.join(spark.read.parquet(orders_dir).select("order_id"), "order_id", "left_anti").select(*ORDERS.column_names)
+    append_once(new, orders_dir, f"landing-{hashlib.sha256(out_dir.encode()).hexdigest()[:16]}-{last}")
+    return appended

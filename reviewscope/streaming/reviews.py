@@ -26,6 +26,7 @@ from reviewscope.plans import analyses
 from reviewscope.plans.relations import REVIEW_COLUMNS, delivered_orders
 from reviewscope.functions.metrics import expectation_gap, pct
 from reviewscope.schema import ORDER_REVIEWS
+from reviewscope.sources.store import replace_table, spool
 from reviewscope.streaming.changelog import latest_rows, summed_rows, write_batch
 
 REVIEW_STRUCT = ORDER_REVIEWS.struct
@@ -111,18 +112,28 @@ def _run(stream: DataFrame, sink, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def stored_result(out_dir: str) -> str:
+    """Where a stream stores its current result table, beside the changes it logs."""
+    return f"{out_dir.rstrip('/')}/_current"
+
+
 LATEST_STRUCT = T.StructType(list(REVIEW_STRUCT.fields))
 
 
 def run_latest_reviews(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                        files_per_batch: int = 1) -> None:
-    """Keep the latest review per order in ``out_dir`` as reviews stream in."""
+    """Keep the latest review per order in ``out_dir`` as reviews stream in.
+
+    Changes are logged by micro-batch; when all that is available has been read,
+    the current table is stored at ``<out_dir>/_current`` in place of the last one.
+    """
     updates = latest_review_updates(review_stream(spark, source_dir, files_per_batch))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select(*REVIEW_COLUMNS), out_dir, batch_id)
 
     _run(updates, sink, checkpoint)
+    replace_table(current_latest_reviews(spark, out_dir), stored_result(out_dir))
 
 
 def current_latest_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -147,14 +158,18 @@ MONTH_DELTAS = T.StructType([T.StructField("month", T.DateType()), T.StructField
 def run_monthly_negative_rate(spark: SparkSession, source_dir: str, orders: DataFrame, out_dir: str,
                               checkpoint: str, files_per_batch: int = 1,
                               negative_max: int = NEGATIVE_MAX) -> None:
-    """Maintain monthly reviewed and negative counts of delivered orders as reviews stream in."""
-    scope = delivered_orders(orders).select("order_id", purchase_month().alias("month"))
+    """Maintain monthly reviewed and negative counts of delivered orders as reviews stream in.
+
+    When all that is available has been read, the trend is stored at ``<out_dir>/_current``.
+    """
+    scope = spool(delivered_orders(orders).select("order_id", purchase_month().alias("month")))  # every micro-batch reads it
     updates = latest_review_updates(review_stream(spark, source_dir, files_per_batch))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(_contribution_deltas(batch, scope, ["month"], negative_max), out_dir, batch_id)
 
     _run(updates, sink, checkpoint)
+    replace_table(current_monthly_negative_rate(spark, orders, out_dir), stored_result(out_dir))
 
 
 def current_monthly_negative_rate(spark: SparkSession, orders: DataFrame, out_dir: str) -> DataFrame:
@@ -186,6 +201,7 @@ def run_state_outliers(spark: SparkSession, source_dir: str, orders: DataFrame,
              .select("order_id", "customer_id")
              .join(customers.select("customer_id", "customer_state"), "customer_id")
              .select("order_id", "customer_state"))
+    scope = spool(scope)  # every micro-batch reads it
     updates = latest_review_updates(review_stream(spark, source_dir, files_per_batch))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
