@@ -129,7 +129,7 @@ def seller_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categories whose on-time negative rate exceeds 1.5 times the distinct-order baseline."""
-    return A.category_outliers(_m(spark, tables_dir).category_pairs)
+    return A.category_outliers(_m(spark, tables_dir).materialize("category_pairs").category_pairs)
 
 
 def orders_missing_first_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,7 +207,7 @@ def late_order_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each evaluated state, category and payment type's rate as a multiple of its baseline."""
-    m = _m(spark, tables_dir).materialize("facts")
+    m = _m(spark, tables_dir).materialize("facts", "category_pairs")
     return D.segment_lift(A.state_outliers(m.on_time, m.customers), A.category_outliers(m.category_pairs),
                           A.payment_outliers(m.paid))
 
@@ -216,7 +216,7 @@ def flagged_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On-time order volume behind each factor's flagged segments."""
     m = _m(spark, tables_dir).materialize("facts", "seller_pairs", "category_pairs", "paid")
     return D.flagged_impact(
-        m.on_time, m.customers, m.seller_pairs, m.category_pairs, m.paid,
+        m.on_time, m.seller_pairs, m.category_pairs,
         A.state_outliers(m.on_time, m.customers), A.seller_outliers(m.seller_pairs),
         A.category_outliers(m.category_pairs), A.payment_outliers(m.paid))
 
@@ -241,7 +241,7 @@ def baseline_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def factor_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery delay, state, seller, category and payment type ranked by reach and peak rate."""
-    m = _m(spark, tables_dir).materialize("facts")
+    m = _m(spark, tables_dir).materialize("facts", "category_pairs")
     return D.factor_ranking(
         A.negative_rate_by_gap(m.facts), m.facts, A.state_outliers(m.on_time, m.customers),
         A.seller_outliers(m.seller_pairs), A.category_outliers(m.category_pairs), A.payment_outliers(m.paid))

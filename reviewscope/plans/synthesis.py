@@ -91,39 +91,33 @@ def segment_lift(states: DataFrame, categories: DataFrame, payments: DataFrame)
     return rows.withColumn("lift", ratio("negative_rate", "baseline_rate"))
 
 
-def _flag_summary(factor: str, result: DataFrame, volume: str, keyed: DataFrame, key: str,
-                  segment: str) -> DataFrame:
+def _flag_summary(factor: str, result: DataFrame, volume: str, pairs: DataFrame | None = None, segment: str | None = None) -> DataFrame:
     """evaluated/flagged/segment_orders of one outlier result, plus distinct orders behind its flags.
 
-    The result is read twice (its flags and its summary), so it is stored once;
-    it has one row per segment.
+    ``pairs`` has the orders of each ``segment`` where an order can have several; otherwise
+    the orders of the flagged segments are distinct already. The result is read
+    twice, so it is stored once; it has one row per segment.
     """
-    result = materialize(result)
-    flagged = result.filter(F.col("status") == ABOVE).select(F.col(segment).alias("__seg"))
-    behind = keyed.join(flagged, keyed[key].eqNullSafe(flagged["__seg"]), "left_semi")
-    distinct_orders = behind.select("order_id").distinct().agg(F.count(F.lit(1))).scalar()
-    summary = result.agg(
-        F.count(F.lit(1)).alias("evaluated"),
-        F.count_if(F.col("status") == ABOVE).alias("flagged"),
-        F.coalesce(F.sum(F.when(F.col("status") == ABOVE, F.col(volume))), F.lit(0)).cast("long")
-         .alias("segment_orders"))
-    return summary.select(F.lit(factor).alias("factor"), "evaluated", "flagged", "segment_orders",
-                          distinct_orders.alias("distinct_orders"))
-
-
-def flagged_impact(on_time: DataFrame, customers: DataFrame, seller_pairs: DataFrame,
-                   category_pairs: DataFrame, paid: DataFrame,
-                   states: DataFrame, sellers: DataFrame, categories: DataFrame,
-                   payments: DataFrame) -> DataFrame:
+    above = F.col("status") == ABOVE
+    result = materialize(result) if pairs is not None else result
+    summary = result.agg(F.count(F.lit(1)).alias("evaluated"), F.count_if(above).alias("flagged"),
+                         F.coalesce(F.sum(F.when(above, F.col(volume))), F.lit(0)).cast("long").alias("segment_orders"))
+    distinct_orders = F.col("segment_orders")
+    if pairs is not None:
+        flagged = result.filter(above).select(F.col(segment).alias("__seg"))
+        behind = pairs.join(flagged, pairs[segment].eqNullSafe(flagged["__seg"]), "left_semi")
+        distinct_orders = behind.select("order_id").distinct().agg(F.count(F.lit(1))).scalar()
+    return summary.select(F.lit(factor).alias("factor"), "evaluated", "flagged", "segment_orders", distinct_orders.alias("distinct_orders"))
+
+
+def flagged_impact(on_time: DataFrame, seller_pairs: DataFrame, category_pairs: DataFrame, states: DataFrame, sellers: DataFrame,
+                   categories: DataFrame, payments: DataFrame) -> DataFrame:
     """Volume of on-time orders behind each factor's flagged segments."""
-    with_state = on_time.select("order_id", "customer_id").join(
-        customers.select("customer_id", "customer_state"), "customer_id")
-    on_time_paid = paid.filter(F.col("expectation_gap") <= 0)
     parts = [
-        _flag_summary("state", states, "total_orders", with_state, "customer_state", "customer_state"),
-        _flag_summary("seller", sellers, "total_orders", seller_pairs, "seller_id", "seller_id"),
-        _flag_summary("category", categories, "total_orders", category_pairs, "category", "category"),
-        _flag_summary("payment_type", payments, "reviewed_orders", on_time_paid, "payment_type", "payment_type"),
+        _flag_summary("state", states, "total_orders"),
+        _flag_summary("seller", sellers, "total_orders", seller_pairs, "seller_id"),
+        _flag_summary("category", categories, "total_orders", category_pairs, "category"),
+        _flag_summary("payment_type", payments, "reviewed_orders"),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -10,9 +10,12 @@ from decimal import Decimal
 import pytest
 
 from reviewscope.plans import analyses as A
+from reviewscope.plans import quality
 from reviewscope.plans import relations as R
+from reviewscope.plans import synthesis as S
 from reviewscope.schema import (CATEGORY_TRANSLATION, CUSTOMERS, ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS, ORDERS,
                                 PRODUCTS, SELLERS)
+from reviewscope.sources.store import replace_table, write_table
 
 
 def t(md, hm="00:00"):
@@ -75,7 +78,7 @@ def fx(spark):
     on_time = R.on_time_orders(facts)
     primary = R.primary_payments(payments)
     return {
-        "orders": orders, "customers": customers, "items": items, "seller_table": seller_table, "reviews": reviews, "payments": payments, "reviewed": reviewed,
+        "products": products, "translation": translation, "orders": orders, "customers": customers, "items": items, "seller_table": seller_table, "reviews": reviews, "payments": payments, "reviewed": reviewed,
         "facts": facts, "on_time": on_time, "primary": primary, "paid": R.payment_facts(facts, primary),
         "sellers": R.order_seller_pairs(on_time, items),
         "categories": R.order_category_pairs(on_time, items, products, translation),
@@ -177,3 +180,115 @@ def test_seller_state_late_share_counts_an_order_once_per_route(fx):
     assert got == [("XX", "BB", 3, D("100.00"), D("100.00")), ("XX", "AA", 3, D("0.00"), D("33.33")),
                    ("YY", "BB", 1, D("0.00"), D("0.00"))]
     assert rows(A.seller_state_late_share(fx["facts"], fx["items"], fx["seller_table"], fx["customers"])) == []
+
+
+def test_category_coverage_counts_a_missing_english_name_as_untranslated(fx):
+    assert sorted(rows(S.category_coverage(fx["products"], fx["translation"]))) == [
+        ("translated", 1, D("33.33")), ("uncategorized", 1, D("33.33")), ("untranslated", 1, D("33.33"))]
+
+
+def test_score_bands(fx):
+    assert rows(S.score_bands(fx["reviewed"])) == [("negative", 5, D("55.56")), ("neutral", 1, D("11.11")), ("positive", 3, D("33.33"))]
+
+
+def test_delivery_signals_that_tie_are_both_not_stronger(fx):
+    facts = fx["facts"]
+    assert rows(S.delivery_signal_comparison(A.negative_rate_by_gap(facts), A.negative_rate_by_duration(facts))) == [
+        ("delivery_duration", D("0.00"), D("100.00"), D("100.00"), None, False), ("expectation_gap", D("0.00"), D("100.00"), D("100.00"), None, False)]
+
+
+def test_late_order_concentration(fx):
+    assert rows(S.late_order_concentration(fx["facts"])) == [
+        ("early", 3, 0, D("37.50"), D("0.00")), ("on_time", 1, 1, D("12.50"), D("25.00")),
+        ("late", 3, 3, D("37.50"), D("75.00")), ("unknown", 1, 0, D("12.50"), D("0.00"))]
+
+
+@pytest.fixture(scope="module")
+def flags(fx):
+    """Outlier results with every segment evaluated."""
+    return (A.state_outliers(fx["on_time"], fx["customers"], min_orders=1), A.seller_outliers(fx["sellers"], min_orders=1),
+            A.category_outliers(fx["categories"], min_orders=1), A.payment_outliers(fx["paid"]))
+
+
+def test_segment_lift(flags):
+    states, _, categories, payments = flags
+    lifts = {(r.factor, r.segment): r.lift for r in S.segment_lift(states, categories, payments).collect()}
+    assert lifts == {("state", "AA"): D("2.00"), ("state", "BB"): 0, ("category", "jogos"): D("3.00"), ("category", "toys"): D("1.50"),
+                     ("category", "uncategorized"): 0, ("payment_type", "voucher"): D("3.00"), ("payment_type", "credit_card"): 0}
+
+
+def test_flagged_impact_counts_an_order_in_two_flagged_categories_once(fx, flags):
+    assert sorted(rows(S.flagged_impact(fx["on_time"], fx["sellers"], fx["categories"], *flags))) == [
+        ("category", 3, 2, 3, 2, D("75.00")), ("payment_type", 2, 1, 1, 1, D("25.00")), ("seller", 3, 0, 0, 0, D("0.00")),
+        ("state", 2, 1, 2, 2, D("50.00"))]
+
+
+def test_a_missing_state_is_a_segment_that_can_be_flagged(fx, flags):
+    unknown = fx["customers"].replace("AA", None, "customer_state")
+    states = A.state_outliers(fx["on_time"], unknown, min_orders=1)
+    assert rows(S.segment_lift(states, flags[2].limit(0), flags[3].limit(0)))[0] == ("state", None, D("50.00"), D("25.00"), D("2.00"))
+    assert ("state", 2, 1, 2, 2, D("50.00")) in rows(S.flagged_impact(fx["on_time"], fx["sellers"], fx["categories"], states, *flags[1:]))
+
+
+def test_min_volume_sensitivity(fx):
+    assert sorted(rows(S.min_volume_sensitivity(fx["sellers"], fx["categories"], (1, 2)))) == [
+        ("category", 1, 3, 2), ("category", 2, 1, 1), ("seller", 1, 3, 0), ("seller", 2, 1, 0)]
+
+
+def test_baseline_comparison(fx, flags):
+    assert dict(rows(S.baseline_comparison(fx["on_time"], fx["categories"], flags[1]))) == {
+        "order_pooled": D("25.00"), "order_category_pooled": D("50.00"), "seller_unweighted_mean": D("50.00")}
+
+
+def test_factor_ranking_breaks_ties_by_volume_then_name(fx, flags):
+    ranked = S.factor_ranking(A.negative_rate_by_gap(fx["facts"]), fx["facts"], *flags).select("priority", "factor", "peak_rate", "affected_orders")
+    assert rows(ranked) == [(1, "category", D("100.00"), 3), (2, "delivery_delay", D("100.00"), 3), (3, "payment_type", D("100.00"), 1),
+                            (4, "state", D("50.00"), 2), (5, "seller", None, 0)]
+
+
+def test_constraint_checks_name_each_broken_row(spark, fx):
+    more = spark.createDataFrame([("o1", None, "x", None, None, None, None, None), ("o12", "nobody", "x", t("01-01"), None, None, None, None)], ORDERS.struct)
+    tables = {"shop_orders": fx["orders"].union(more), "customers": fx["customers"]}
+    nulls = {(r.table_name, r.column_name): r.violations for r in quality.not_null_violations(tables).collect()}
+    assert {k: n for k, n in nulls.items() if n} == {("shop_orders", "customer_id"): 1, ("shop_orders", "order_purchase_timestamp"): 1}
+    assert ("customers", "customer_id") in nulls
+    assert rows(quality.primary_key_violations(tables)) == [("shop_orders", "o1", 2)]
+    assert rows(quality.foreign_key_violations(tables)) == [("shop_orders", "customer_id", "nobody", 1)]
+    assert sorted(rows(quality.table_row_counts(tables))) == [("customers", 11), ("shop_orders", 13)]
+
+
+def test_encoding_probe_needs_the_composed_letter(spark):
+    texts = ["não", "nao", "na\u0303o", "Ã", None, "irmã", "avelã", "amanhã"]  # made up for the test
+    reviews = spark.createDataFrame([(x,) for x in texts], "review_comment_message string")
+    assert rows(quality.encoding_probe(reviews)) == [("amanhã",), ("avelã",), ("irmã",)]
+
+
+def test_locations_are_means_that_multiply_no_rows(spark):
+    samples = spark.createDataFrame([(1, D("1.00000000"), D("2.00000000")), (1, D("1.00000001"), D("2.00000000")), (1, D("1.00000001"), None), (2, None, None)],
+                                    "geolocation_zip_code_prefix int, geolocation_lat decimal(12,8), geolocation_lng decimal(12,8)")
+    centroids = R.zip_centroids(samples)
+    assert sorted(rows(centroids)) == [(1, D("1.00000001"), D("2.00000000"), 3), (2, None, None, 1)]
+    places = spark.createDataFrame([("a", 1), ("b", 1), ("c", 9), ("d", None)], "id string, zip int")
+    assert sorted(rows(R.attach_location(places, "zip", centroids))) == [
+        ("a", 1, D("1.00000001"), D("2.00000000")), ("b", 1, D("1.00000001"), D("2.00000000")), ("c", 9, None, None), ("d", None, None, None)]
+
+
+def test_order_totals_count_repeated_item_rows_once(fx):
+    totals = {r.order_id: tuple(r)[1:] for r in R.order_totals(fx["items"].union(fx["items"].limit(1))).collect()}
+    assert totals["o1"] == (2, D("10.00"), D("2.00")) and totals["o9"] == (1, D("5.00"), D("1.00")) and "o10" not in totals
+
+
+def test_write_table_appends_and_replace_table_replaces(spark, scratch_dir):
+    path = f"{scratch_dir}/numbers"
+    write_table(spark.range(3), path)
+    write_table(spark.range(2), path)
+    assert spark.read.parquet(path).count() == 5
+    replace_table(spark.read.parquet(path).distinct(), path)
+    assert sorted(rows(spark.read.parquet(path))) == [(0,), (1,), (2,)]
+
+
+def test_repairing_the_stored_translation(fx, scratch_dir):
+    path = f"{scratch_dir}/translation"
+    write_table(fx["translation"].filter("product_category_name <> 'jogos'"), path)
+    for _ in range(2):  # the second time changes nothing
+        assert sorted(rows(quality.repair_stored_categories(fx["products"], path))) == [("brinquedos", "toys"), ("jogos", None)]

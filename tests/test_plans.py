@@ -38,9 +38,17 @@ def test_hot_keys_are_reduced_before_their_shuffle(spark):
     assert "partial_min" in primary
     sellers = spark.read.parquet(f"{root}/order_items.parquet").groupBy("seller_id").count()
     assert "partial_count" in _plan(sellers)
-    # Item rows collapse to distinct (order, seller) pairs before they are shuffled by order.
-    pairs = _plan(jobs.order_seller_pairs(spark, root))
-    assert re.search(r"hashpartitioning\(order_id#\d+, seller_id#\d+", pairs)
+
+
+def test_items_are_shuffled_once_for_the_sellers_of_orders(spark):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = _plan(jobs.order_seller_pairs(spark, tables_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    # Repeats of a seller are dropped in the partitions of the join by order.
+    assert "SortMergeJoin" in pairs and not re.search(r"hashpartitioning\([^)]*seller_id", pairs)
 
 
 def test_routes_are_counted_map_side_and_deduplicated_without_a_shuffle(spark):
