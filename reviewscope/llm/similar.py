@@ -58,24 +58,31 @@ def set_name(members: np.ndarray) -> int:
 def shared_groups(members: np.ndarray, percent: int) -> np.ndarray:
     """Keys such that two different sets at ``percent`` or more have one in common.
 
-    Sets of up to s elements that are linked differ in at most
-    2 s (100 - percent) / (100 + percent). They are dealt into more groups than
-    that, and every non-empty group gives a key. Linked sets without a common
-    key would both have no more non-empty groups than they may have
-    differences; such sets get one more key that they all share.
+    Sets of s and t elements that are linked differ in at most
+    (s + t) (100 - percent) / (100 + percent). Sets of similar sizes are dealt into
+    the same groups, more than they may have differences. A set that may have d
+    differences to a partner shares all but d of its groups with it, so the first
+    d + 1 of them, in one order for all sets, are enough as keys. Groups of many
+    elements come first, since unlike sets rarely share one. Linked sets without a
+    common key would both have no more than d groups; such sets get one more key
+    that they all share.
     """
     keys = []
     size = len(members)
+    largest = size * 100 // percent  # of the sets that can be linked with this one
     step = int(np.floor(np.log(size) / np.log(SIZE_STEP) + 1e-9)) if size else 0
     while size and SIZE_STEP ** step <= size * 100 / percent + 1e-6:
-        most = int(np.ceil(SIZE_STEP ** (step + 1))) * 2 * (100 - percent) // (100 + percent)
+        end = int(np.ceil(SIZE_STEP ** (step + 1)))
+        most = end * 2 * (100 - percent) // (100 + percent)
         if most:
+            differences = (size + min(largest, end)) * (100 - percent) // (100 + percent)
             groups = most * 5 // 4 + 6
             group = (members >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)  # ascending, as members are
             first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
             salt = mix(np.array([step + 1], np.uint64) * _ODD)
-            keys.append(mix(np.add.reduceat(mix(members), first) + mix(group[first] + salt)))
-            if len(first) <= most:
+            key = mix(np.add.reduceat(mix(members), first) + mix(group[first] + salt))
+            keys.append(key[np.lexsort((key, first - np.append(first[1:], size)))[:differences + 1]])
+            if len(first) <= differences:
                 keys.append(salt)
         step += 1
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
