@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from reviewscope.functions.metrics import is_negative
 from reviewscope.plans import analyses as A
 from reviewscope.plans import (
-    adjusted, catalog, classifier, cohorts, complaints, costs, estimates, geography, graph, ingest, promises, quality, sellers_watch)
+    adjusted, catalog, classifier, cohorts, complaints, costs, estimates, fulfilment, geography, graph, ingest, mart, promises, quality, sellers_watch,
+    significance)
 from reviewscope.plans import relations as R
 from reviewscope.plans import synthesis as D
 from reviewscope.schema import LOAD_ORDER
-from reviewscope.sources.store import materialize
+from reviewscope.sources.store import materialize, replace_table
 from reviewscope.sources.tables import Marketplace
 
 
@@ -432,3 +433,39 @@ def adjusted_factor_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Negative rate of each delivery class, state, payment type and category, raw and with the other factors held equal."""
     m = _m(spark, tables_dir)
     return adjusted.adjusted_factor_rates(adjusted.order_levels(m.paid, m.customers, m.orders, m.items, m.products, m.translation))
+
+
+def carrier_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parcels that carriers take on and hold each day in each state, and how many of those taken on arrive late."""
+    m = _m(spark, tables_dir)
+    return fulfilment.carrier_load(m.orders, m.customers)
+
+
+def late_delivery_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late orders per month by who caused the delay: the seller, the carrier or both."""
+    m = _m(spark, tables_dir)
+    return fulfilment.late_delivery_causes(m.reviewed, m.items)
+
+
+def undelivered_order_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative reviews of orders of every status, by the last step that the orders reached."""
+    m = _m(spark, tables_dir)
+    return fulfilment.undelivered_order_reviews(m.orders, m.reviews)
+
+
+def segment_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """States, sellers, categories and payment types tested for more negative on-time orders than chance explains."""
+    m = _m(spark, tables_dir).materialize("facts", "on_time", "seller_pairs", "category_pairs", "paid")
+    states = m.on_time.join(m.customers.select("customer_id", "customer_state"), "customer_id")
+    return significance.segment_significance([
+        significance.factor_segments("state", states, "customer_state", A.state_outliers(m.on_time, m.customers), several=False),
+        significance.factor_segments("seller", m.seller_pairs, "seller_id", A.seller_outliers(m.seller_pairs), several=True),
+        significance.factor_segments("category", m.category_pairs, "category", A.category_outliers(m.category_pairs), several=True),
+        significance.factor_segments("payment_type", m.paid.filter("expectation_gap <= 0"), "payment_type", A.payment_outliers(m.paid), several=False)])
+
+
+def order_mart(spark: SparkSession, tables_dir: str, mart_dir: str) -> DataFrame:
+    """One wide row per order, stored at ``mart_dir`` in place of an earlier one."""
+    m = _m(spark, tables_dir)
+    replace_table(mart.order_mart(m.orders, m.customers, m.items, m.payments, m.reviews, m.products, m.translation), mart_dir)
+    return spark.read.parquet(mart_dir)

@@ -48,8 +48,8 @@ class Batch:
         self.number = len(committed_folders(spark, f"{runs}/*/finished"))
         self.folder = f"{runs}/{self.number}"
 
-    def append(self, spec: TableSpec, classify: Callable[[], DataFrame], table_dir: str, quarantined: str = "reason IS NOT NULL") -> DataFrame:
-        """Append the rows without a ``reason`` to the table, quarantine others (``quarantined``), and return all of them.
+    def classified(self, spec: TableSpec, classify: Callable[[], DataFrame], quarantined: str = "reason IS NOT NULL") -> DataFrame:
+        """The table's rows as ``classify`` gives them, stored once; those that are ``quarantined`` go to the quarantine.
 
         ``classify`` gives the table's columns, ``reason``, ``error`` (failing columns) and ``original`` (the row as it came).
         """
@@ -59,6 +59,11 @@ class Batch:
         rows = self.spark.read.parquet(path)
         store_once(rows.filter(quarantined).select(F.lit(spec.name).alias("table_name"), "reason", F.col("error").alias("columns"), F.col("original").alias("row")),
                    f"{self.quarantine}/load={spec.name}")
+        return rows
+
+    def append(self, spec: TableSpec, classify: Callable[[], DataFrame], table_dir: str, quarantined: str = "reason IS NOT NULL") -> DataFrame:
+        """Append the classified rows without a ``reason`` to the table and return all of them."""
+        rows = self.classified(spec, classify, quarantined)
         accepted = rows.filter("reason IS NULL").select(*spec.column_names)
         if not accepted.isEmpty():
             append_once(accepted, table_dir, f"{self.name}-{self.number}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -121,6 +122,22 @@ def replace_table(df: DataFrame, path: str) -> None:
         raise OSError(f"cannot replace the table at {path}")
 
 
+def replace_once(spark: SparkSession, make: Callable[[], DataFrame], path: str, name: str) -> None:
+    """Put the table that ``make`` gives in place of the one at ``path``, which it may read.
+
+    A call that repeats one with this ``name`` that was stopped goes on where
+    that was, also between the two renames, when ``path`` holds no table. The old table
+    stays beside the new one in a folder that readers skip.
+    """
+    fs, old = _fs_path(spark, path)
+    parent = old.getParent().toString()
+    new, aside = (_fs_path(spark, f"{parent}/{folder}")[1] for folder in (f"_new-{name}", f"_replaced-{uuid.uuid4().hex}"))
+    if not is_committed(spark, new.toString()):
+        store_once(make(), new.toString())
+    if fs.exists(old) and not fs.rename(old, aside) or not fs.rename(new, old):
+        raise OSError(f"cannot replace the table at {path}")
+
+
 ORDER_KEYED_TABLES = ("shop_orders", "order_items", "order_payments", "order_reviews")
 
 
