@@ -25,6 +25,8 @@ from reviewscope.llm.tokens import encoder
 from reviewscope.llm.words import slices
 from reviewscope.sources.store import spool
 
+#: Text that is encoded at once; the encoder's arrays take some twenty times as much memory.
+BATCH_BYTES = 2 << 20
 #: Sequences of the same make-up: how many, and the piece lengths in order.
 Group = tuple[int, tuple[int, ...]]
 
@@ -114,7 +116,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", BATCH_BYTES):
                 ids, before = encoder(tokenizer_file).encode(part.column("text"))
                 ids = np.insert(ids, before[1:], end_id).astype("<u4")
                 before = before + np.arange(len(before))
