@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewscope.llm.words import Texts, slices
+from reviewscope.llm.words import Texts, frees_memory, slices
 from reviewscope.sources.store import spool
 
 CHUNK_BYTES = 8 << 20
@@ -42,6 +42,7 @@ def text_chunks(documents: DataFrame) -> DataFrame:
     """Store the texts of ``documents`` (``doc_id``, ``text``) in chunks of some megabytes, compressed; a null text is empty."""
     fields = pa.schema([("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("n_bytes", pa.int64()), ("data", pa.binary())])
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, held, size, rows = TaskContext.get().partitionId() << 20, [], 0, 0
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from reviewscope.llm.words import Texts, slices
+from reviewscope.llm.words import Texts, frees_memory, slices
 from reviewscope.sources.store import spool
 
 TextFunction = Callable[[pa.RecordBatch], list[pa.Array]]
@@ -28,6 +28,7 @@ def map_texts(df: DataFrame, text: str, added: str, function: TextFunction, keep
     kept = [name for name in df.columns if keep or name != text]
     schema = StructType([df.schema[name] for name in kept] + StructType.fromDDL(added).fields)
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = schema.names
         for batch in batches:
@@ -62,6 +63,7 @@ def running_total(df: DataFrame, order: list, size: str, total: str) -> DataFram
     fields = [*df.schema.fields, StructField("_range", LongType()), StructField("_within", LongType())]
     schema = StructType(fields)
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, so_far = TaskContext.get().partitionId(), 0
         for batch in batches:

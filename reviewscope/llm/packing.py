@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from reviewscope.llm.frames import running_total
 from reviewscope.llm.tokens import encoder
-from reviewscope.llm.words import slices
+from reviewscope.llm.words import frees_memory, slices
 from reviewscope.sources.store import spool
 
 #: Text that is encoded at once; the encoder's arrays take some twenty times as much memory.
@@ -114,6 +114,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
     added = "piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     schema = StructType([documents.schema["doc_id"], *StructType.fromDDL(added)])
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", BATCH_BYTES):
@@ -162,6 +163,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 10
     numbered = running_total(pieces.withColumn("_one", F.lit(1)), ["length", F.col("doc_id").asc_nulls_last(), "piece", "ids_crc32"], "_one", "_number")
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
 
+    @frees_memory
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             number = batch.column("_number").to_numpy()

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewscope.llm.chunks import chunk_texts, rows_of, text_chunks
-from reviewscope.llm.words import Texts, hash_runs, hash_windows, mix, slices
+from reviewscope.llm.words import Texts, frees_memory, hash_runs, hash_windows, mix, slices
 from reviewscope.operators.components import connected_components
 from reviewscope.sources.store import spool
 
@@ -90,6 +90,7 @@ def shared_groups(members: np.ndarray, percent: int) -> np.ndarray:
 
 def _described(chunks: DataFrame, width: int, percent: int) -> DataFrame:
     """Each text's place in the chunks (``text_id``), set size, set name (``node``) and keys."""
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
             sizes, names, keys, seen = [], [], [], set()
@@ -115,6 +116,7 @@ def neighbours(keyed: DataFrame) -> DataFrame:
     Rows are dealt out by ranges of key and node, so a very frequent key is
     spread over tasks; each range also reports its two ends to be connected.
     """
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = node = None
         first = True
@@ -222,6 +224,7 @@ def _links_in_neighbourhoods(chunks: DataFrame, wanted: DataFrame, width: int, p
     sent = (chunks.groupBy("chunk").cogroup(cells.groupBy("chunk"))
                   .applyInArrow(_send_texts, "place long, p int, q int, node long, text binary"))
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, names, sets = None, [], []
 

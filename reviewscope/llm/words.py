@@ -7,8 +7,9 @@ the UTF-8 bytes gives the same words as splitting the characters.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -104,6 +105,22 @@ def hash_windows(words: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def frees_memory(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """Make a function for ``mapInArrow`` give the memory it no longer needs back to the system when it ends.
+
+    Spark keeps Python workers for later tasks. What they hold on to is missing
+    for the rest of the executor.
+    """
+    def freeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+        if trim:
+            trim(0)
+
+    return freeing
+
+
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``most_bytes`` of text, or a single longer text."""
     values = batch.column(column).cast(pa.large_binary())
