@@ -4,8 +4,8 @@ Each micro-batch writes its rows to ``<table>/batch_id=<n>``. A batch that
 is replayed after a failure finds its folder already committed and writes
 nothing again; one that was interrupted is written anew. Readers see only
 committed folders, so restarts never double count. They take, per key, the
-row of the highest batch (for upserted rows) or the sum over batches (for
-counted deltas).
+row of the highest batch (for upserted rows) or the rows of the highest batch
+(for tables that each batch writes whole).
 """
 
 from __future__ import annotations
@@ -42,8 +42,9 @@ def latest_rows(spark: SparkSession, table_dir: str, schema, keys: Sequence[str]
     return first_per_key(rows, keys, [F.col("batch_id").desc()]).drop("batch_id")
 
 
-def summed_rows(spark: SparkSession, table_dir: str, schema, keys: Sequence[str],
-                measures: Sequence[str]) -> DataFrame:
-    """Per key, the sum of each delta measure over committed batches."""
-    rows = read_batches(spark, table_dir, schema)
-    return rows.groupBy(*keys).agg(*[F.sum(m).cast("long").alias(m) for m in measures])
+def newest_batch(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    """The rows of the newest committed batch; empty when nothing is written yet."""
+    folders = committed_folders(spark, batch_dir(table_dir, "*"))
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(max(folders, key=lambda folder: int(folder.rsplit("=", 1)[1])))
