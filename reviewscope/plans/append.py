@@ -16,13 +16,13 @@ import hashlib
 from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewscope.plans.ingest import conform_landing_orders, conform_landing_reviews, distinct_rows
-from reviewscope.plans.quality import missing_categories
+from reviewscope.plans.quality import missing_categories, orphan_values
 from reviewscope.schema import CATEGORY_TRANSLATION, LOAD_ORDER, ORDER_REVIEWS, ORDERS, PRODUCTS, TableSpec
-from reviewscope.sources.store import append_once, committed_folders, is_committed, store_once
+from reviewscope.sources.store import append_once, committed_folders, is_committed, spool, store_once
 from reviewscope.sources.tables import read_table, table_path
 
 STORED = "already_stored"
@@ -84,24 +84,27 @@ def classify_rows(rows: DataFrame, spec: TableSpec, stored_root: str, stored: Da
     ``stored_root``). Equal rows count once, but each row of a table without a key counts.
     """
     spark, names = rows.sparkSession, list(spec.column_names)
-    rows = rows.select(*names)
-    rows = (rows.distinct() if spec.key else rows).withColumn("_missing", reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.required]))
+    given = rows.select(*names)
+    # Dealt out by key once: finding equal rows, stored keys and repeated keys then moves no row again.
+    rows = given.repartition(*spec.key).distinct() if spec.key else given
+    rows = rows.withColumn("_missing", reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.required]))
     reasons = []
     if stored is not None:
         keys = list(spec.key or names)
         known = stored.select(*[F.col(c).alias(f"_{c}") for c in keys]).distinct().withColumn("_stored", F.lit(True))
-        same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys])
+        # A declared key is required, so stored rows have no NULL in it.
+        same = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"_{c}") if spec.key else F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys])
         rows = rows.join(known, same, "left").drop(*[f"_{c}" for c in keys])
         reasons.append(("_stored", STORED))
     reasons.append(("_missing", "not_null"))
     if spec.key:
-        repeated = rows.filter(~F.col("_missing")).groupBy(*spec.key).count().filter("count > 1").select(*spec.key, F.lit(True).alias("_repeated"))
-        rows = rows.join(repeated, list(spec.key), "left")
+        rows = rows.withColumn("_repeated", ~F.col("_missing") & (F.count_if(~F.col("_missing")).over(Window.partitionBy(*spec.key)) > 1))
         reasons.append(("_repeated", "duplicate_key"))
     for i, ref in enumerate(spec.references):
-        parent = read_table(spark, stored_root, ref.parent).select(F.col(ref.parent_column).alias("_parent")).distinct().withColumn("_found", F.lit(True))
-        rows = (rows.join(parent, F.col(ref.column) == F.col("_parent"), "left")
-                    .withColumn(f"_orphan{i}", F.col(ref.column).isNotNull() & F.col("_found").isNull()).drop("_parent", "_found"))
+        # Stored first, so that its size is known: a few orphans are sent to the rows, not the rows to them.
+        orphans = spool(orphan_values(given, ref.column, read_table(spark, stored_root, ref.parent), ref.parent_column)
+                        .select(F.col("value").alias("_value"), F.lit(True).alias(f"_orphan{i}")))
+        rows = rows.join(orphans, F.col(ref.column) == F.col("_value"), "left").drop("_value")
         reasons.append((f"_orphan{i}", "orphan"))
     return rows.select(*names, F.coalesce(*[F.when(F.col(flag), F.lit(reason)) for flag, reason in reasons]).alias("reason"))
 

@@ -84,6 +84,12 @@ def test_again_nothing_is_appended_or_quarantined(spark, uninterrupted):
     assert stored_rows(spark, f"{root}/stored") == before and spark.read.parquet(f"{root}/rejected").count() == rejected
 
 
+def test_rows_move_once_to_be_classified(spark, uninterrupted):
+    spec = SPECS["order_items"]
+    rows = append.classify_rows(second_export(spark)[spec.name], spec, f"{uninterrupted[0]}/stored")
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("stopped_at", ["geolocation", "order_reviews"])
 def test_a_stopped_run_goes_on_where_it_was(spark, uninterrupted, scratch_dir, monkeypatch, stopped_at):
     """The stop comes once the table's rows are staged but before they move into the table."""
