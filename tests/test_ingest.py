@@ -8,7 +8,8 @@ import pytest
 
 from reviewscope import jobs
 from reviewscope.plans import ingest, quality
-from reviewscope.schema import ORDER_REVIEWS
+from reviewscope.schema import CATEGORY_TRANSLATION, ORDER_REVIEWS
+from reviewscope.sources import csv
 from reviewscope.sources.csv import read_csv_text, write_csv
 from tests.conftest import tables_dir
 
@@ -123,6 +124,27 @@ def test_csv_round_trip_keeps_free_text(spark, scratch_dir):
     assert text.columns == ORDER_REVIEWS.column_names
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_a_large_file_is_read_by_many_tasks(spark, scratch_dir, monkeypatch, line_end):
+    # Made-up export lines: line breaks, commas and doubled quotes within quotes, stray quotes outside of them, empty lines.
+    fields = ['"a' + line_end + 'b, ""c""' + line_end + '"', 'x"y', '""', "", '"' + line_end * 3 + 'q"" ,"', "plain", '"z"', '5" pipe', '"r\r\ns\nt"']
+    lines = [",".join([f"k{i}", fields[i % 9], fields[i * 5 % 7], fields[i // 9 % 9]]) + line_end * (1 + (i % 50 == 0)) for i in range(3000)]
+    with open(f"{scratch_dir}/large.csv", "w", newline="", encoding="utf-8") as out:
+        out.write(line_end.join(["product_category_name,b,product_category_name_english,d", ""]) + "".join(lines))
+    want = read_csv_text(spark, f"{scratch_dir}/large.csv", CATEGORY_TRANSLATION).collect()
+    monkeypatch.setattr(csv, "WHOLE_FILE_BYTES", 1000)
+    old = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for name in old:
+            spark.conf.set(name, "777")
+        found = read_csv_text(spark, f"{scratch_dir}/large.csv", CATEGORY_TRANSLATION)
+        assert spark.read.text(f"{scratch_dir}/large.csv").rdd.getNumPartitions() > 50
+        assert len(want) == 3000 and sorted(found.collect(), key=repr) == sorted(want, key=repr)
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+
+
 def test_repair_is_idempotent(spark):
     root = tables_dir("odd")
     products = spark.read.parquet(f"{root}/products.parquet")
