@@ -4,6 +4,7 @@ import os
 
 from reviewscope.plans.load import load_dataset, load_with_quarantine
 from reviewscope.schema import LOAD_ORDER
+from reviewscope.sources import csv
 from reviewscope.sources.csv import write_csv
 from reviewscope.sources.store import new_folder
 from reviewscope.sources.tables import table_path
@@ -51,6 +52,18 @@ def test_an_interrupted_table_load_stores_each_row_once(spark):
     assert spark.read.parquet(table_path(f"{folder}/stored", spec.name)).count() == 1
 
 
+def test_tables_load_from_large_files(spark, monkeypatch):
+    monkeypatch.setattr(csv, "WHOLE_FILE_BYTES", 0)
+    folder = new_folder(spark, "load")
+    spec, tables = one_state(spark)
+    files = {name: f"{folder}/csv/{name}" for name in tables}
+    for name, df in tables.items():
+        write_csv(df.coalesce(1), files[name])
+    report = {r.table_name: (r.status, r.row_count) for r in load_dataset(spark, files, f"{folder}/stored").collect()}
+    assert report == {name: ("loaded", int(name == spec.name)) for name in tables}
+    assert spark.read.parquet(table_path(f"{folder}/stored", spec.name)).collect() == tables[spec.name].collect()
+
+
 def test_loading_with_quarantine_again_changes_nothing(spark):
     folder = new_folder(spark, "load")
     spec, tables = one_state(spark)
