@@ -23,9 +23,12 @@ HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + GAP
 
 def payload_digest(payload: Column) -> Column:
     """SHA-1 in upper-case base32."""
-    digest = F.sha1(payload.cast("binary"))
-    fives = [F.lpad(F.conv(F.substring(digest, at, 5), 16, 32), 4, "0") for at in range(1, 41, 5)]
-    return F.translate(F.upper(F.concat(*fives)), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    def base32(digest: Column) -> Column:
+        fives = [F.lpad(F.conv(F.substring(digest, at, 5), 16, 32), 4, "0") for at in range(1, 41, 5)]
+        return F.translate(F.upper(F.concat(*fives)), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+
+    # As an array's element the digest is computed once, not for each of its eight parts.
+    return F.transform(F.array(F.sha1(payload.cast("binary"))), base32)[0]
 
 
 def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:

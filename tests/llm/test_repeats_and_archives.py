@@ -3,8 +3,10 @@
 import base64
 import hashlib
 
+from pyspark.sql import functions as F
+
 from reviewscope.llm.repeats import LENGTH, remove_repeats, repeated_windows
-from reviewscope.llm.web_archive import GAP, HTTP_HEAD, MAGIC, read_archive, write_archive
+from reviewscope.llm.web_archive import GAP, HTTP_HEAD, MAGIC, payload_digest, read_archive, write_archive
 from reviewscope.sources.store import new_folder
 
 
@@ -53,3 +55,9 @@ def test_archives_return_pages_and_ignore_records_inside_payloads(spark):
         digest = base64.b32encode(hashlib.sha1(data).digest()).decode()
         want.append((i, len(data), digest, "response" if stored == i else "revisit", None if stored == i else stored))
     assert sorted(map(tuple, read_archive(spark, path).collect())) == want
+
+
+def test_a_payload_is_hashed_once(spark):
+    digest = spark.range(3).select(F.when(F.col("id") > 1, payload_digest(F.col("id").cast("string"))).alias("digest"))
+    assert digest._jdf.queryExecution().optimizedPlan().toString().count("sha1(") == 1
+    assert digest.collect()[2].digest == base64.b32encode(hashlib.sha1(b"2").digest()).decode()
