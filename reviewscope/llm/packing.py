@@ -16,11 +16,11 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewscope.llm.frames import running_total
 from reviewscope.llm.tokens import encoder
 from reviewscope.llm.words import frees_memory, slices
 from reviewscope.sources.store import spool
@@ -105,17 +105,30 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[Group]:
     return reduce_by_dominance(counts) + best_fit(counts)
 
 
+def count_equal(values: np.ndarray, met: np.ndarray) -> np.ndarray:
+    """For each value, how many equal ones came before, with those that ``met`` counts by value; they are added to it."""
+    order = np.argsort(values, kind="stable")
+    counts = np.bincount(values, minlength=len(met))
+    before = np.empty(len(values), np.int64)
+    before[order] = np.arange(len(values)) - np.repeat(np.cumsum(counts) - counts, counts)
+    before += met[values]
+    met += counts
+    return before
+
+
 def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int, with_ids: bool = False) -> DataFrame:
     """Each document's token ids with ``end_id`` appended, cut into pieces of ``capacity`` where longer.
 
     All pieces but the first are full. Null texts are empty and give one piece
-    with the end id alone.
+    with the end id alone. ``_task`` is the task that made a piece, and ``_nth`` counts
+    its earlier pieces of equal length.
     """
-    added = "piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    added = "piece int, start long, length long, ids_crc32 long, _task int, _nth long" + ", ids array<int>" * with_ids
     schema = StructType([documents.schema["doc_id"], *StructType.fromDDL(added)])
 
     @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, met = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             for part in slices(batch, "text", BATCH_BYTES):
                 ids, before = encoder(tokenizer_file).encode(part.column("text"))
@@ -132,7 +145,8 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
                 raw = memoryview(ids).cast("B")
                 crc = [zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(at.tolist(), (at + length).tolist())]
                 columns = [part.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()),
-                           pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64())]
+                           pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64()),
+                           pa.array(np.full(len(row), task), pa.int32()), pa.array(count_equal(length, met))]
                 if with_ids:
                     columns.append(pa.ListArray.from_arrays(pa.array(np.append(at, len(ids)), pa.int32()), pa.array(ids.view(np.int32))))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
@@ -151,6 +165,8 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 10
     groups = plan_sequences(histogram, capacity)
     lengths = sorted(histogram)
     next_piece = dict(zip(lengths, accumulate((histogram[size] for size in lengths), initial=0)))  # in the order of lengths
+    first_of = np.zeros(capacity + 1, np.int64)  # by length: the number of its first piece
+    first_of[lengths] = [next_piece[size] for size in lengths]
     slots, sequence = [], 0
     for times, make_up in groups:
         offset = 0
@@ -160,13 +176,18 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 10
             offset += size
         sequence += times
     table = np.array(sorted(slots), np.int64).reshape(-1, 3)
-    numbered = running_total(pieces.withColumn("_one", F.lit(1)), ["length", F.col("doc_id").asc_nulls_last(), "piece", "ids_crc32"], "_one", "_number")
-    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
+    # Numbered by length, then task: only counts are shuffled, never the pieces.
+    earlier = Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    counts = pieces.groupBy("_task", "length").agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.select("_task", "length", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = pieces.join(F.broadcast(counts), ["_task", "length"]).withColumn("_number", F.col("_before") + F.col("_nth"))
+    kept = [field for field in pieces.schema if field.name not in ("_task", "_nth")]
+    schema = StructType([*kept, *StructType.fromDDL("sequence_id long, offset long")])
 
     @frees_memory
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            number = batch.column("_number").to_numpy()
+            number = batch.column("_number").to_numpy() + first_of[batch.column("length").to_numpy()]
             slot = table[np.searchsorted(table[:, 0], number, side="right") - 1]
             columns = [batch.column(name) for name in schema.names[:-2]]
             yield pa.RecordBatch.from_arrays(

@@ -296,3 +296,15 @@ def test_quality_agrees_with_labels(spark, tables_dir, documents):
     private_data.personal_data, private_data.mask_personal_data, quality.judge_documents, quality.keep_good_documents])
 def test_empty_tables_give_empty_results(documents, operator):
     assert operator(documents.limit(0)).count() == 0
+
+
+def test_pieces_are_packed_where_they_lie(documents, tokenizer_file):
+    plan = packing.pack_documents(documents.repartition(3), tokenizer_file, with_ids=True)._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange" in line and "BroadcastExchange" not in line]
+    assert shuffled and all("ids" not in line and "rangepartitioning" not in line for line in shuffled)
+
+
+def test_equal_values_are_counted_across_calls():
+    values, met = np.random.default_rng(1).integers(0, 9, 300), np.zeros(9, np.int64)
+    found = np.concatenate([packing.count_equal(part, met) for part in np.split(values, [0, 7, 150])])
+    assert found.tolist() == [int((values[:i] == x).sum()) for i, x in enumerate(values)]
