@@ -64,6 +64,20 @@ def test_tables_load_from_large_files(spark, monkeypatch):
     assert spark.read.parquet(table_path(f"{folder}/stored", spec.name)).collect() == tables[spec.name].collect()
 
 
+def test_a_load_from_large_files_goes_on_where_it_stopped(spark, monkeypatch):
+    monkeypatch.setattr(csv, "WHOLE_FILE_BYTES", 0)
+    folder = new_folder(spark, "load")
+    spec, tables = one_state(spark)
+    sellers = LOAD_ORDER[1]
+    broken = spark.createDataFrame([(None,) * len(sellers.columns)], sellers.struct)  # lacks its key
+    files = {name: f"{folder}/csv/{name}" for name in tables}
+    for name, df in (tables | {sellers.name: broken}).items():
+        write_csv(df.coalesce(1), files[name])
+    first, second = ({r.table_name: (r.status, r.row_count) for r in load_dataset(spark, files, f"{folder}/stored").collect()} for _ in range(2))
+    assert first[spec.name] == ("loaded", 1) and second[spec.name] == ("kept", 1)
+    assert first[sellers.name] == second[sellers.name] == ("failed", 0)
+
+
 def test_loading_with_quarantine_again_changes_nothing(spark):
     folder = new_folder(spark, "load")
     spec, tables = one_state(spark)
