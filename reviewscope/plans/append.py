@@ -13,7 +13,7 @@ keeps these classifications under ``_batches``, which readers skip.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -75,6 +75,17 @@ class Batch:
         return self.spark.read.schema(report.schema).parquet(f"{self.folder}/finished")
 
 
+def _alone_and_others(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows that surely are the only ones with their key, and all others.
+
+    Only a number for each key is shuffled to tell them apart. Different keys
+    with the same number are among the others, which are to be compared in full.
+    """
+    number = F.xxhash64(*key)
+    shared = spool(rows.groupBy(number.alias("_number")).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_number"))
+    return tuple(rows.join(shared, number == F.col("_number"), how) for how in ("left_anti", "left_semi"))
+
+
 def classify_rows(rows: DataFrame, spec: TableSpec, stored_root: str, stored: DataFrame | None = None) -> DataFrame:
     """Rows of a table with the ``reason`` why they can't be stored, if any; the first that holds of:
 
@@ -85,9 +96,12 @@ def classify_rows(rows: DataFrame, spec: TableSpec, stored_root: str, stored: Da
     """
     spark, names = rows.sparkSession, list(spec.column_names)
     given = rows.select(*names)
+    missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.required])
+    alone = None
+    if spec.key and stored is None:
+        alone, rows = _alone_and_others(given, spec.key)
     # Dealt out by key once: finding equal rows, stored keys and repeated keys then moves no row again.
-    rows = given.repartition(*spec.key).distinct() if spec.key else given
-    rows = rows.withColumn("_missing", reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.required]))
+    rows = (rows.repartition(*spec.key).distinct() if spec.key else given).withColumn("_missing", missing)
     reasons = []
     if stored is not None:
         keys = list(spec.key or names)
@@ -100,6 +114,8 @@ def classify_rows(rows: DataFrame, spec: TableSpec, stored_root: str, stored: Da
     if spec.key:
         rows = rows.withColumn("_repeated", ~F.col("_missing") & (F.count_if(~F.col("_missing")).over(Window.partitionBy(*spec.key)) > 1))
         reasons.append(("_repeated", "duplicate_key"))
+    if alone is not None:
+        rows = rows.unionByName(alone.withColumns({"_missing": missing, "_repeated": F.lit(False)}))
     for i, ref in enumerate(spec.references):
         # Stored first, so that its size is known: a few orphans are sent to the rows, not the rows to them.
         orphans = spool(orphan_values(given, ref.column, read_table(spark, stored_root, ref.parent), ref.parent_column)

@@ -90,6 +90,25 @@ def test_rows_move_once_to_be_classified(spark, uninterrupted):
     assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
 
 
+def test_rows_with_a_key_of_their_own_do_not_move(spark):
+    spec = SPECS["sellers"]
+    alone, others = append._alone_and_others(second_export(spark)[spec.name], spec.key)
+    assert [r.seller_id for r in alone.collect()] == ["s1"]
+    assert sorted(r.seller_id for r in others.collect()) == ["s2", "s2", "s3", "s3"]
+    assert "Exchange hashpartitioning" not in alone._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("all_share_a_number", [False, True])
+def test_keys_are_compared_in_full_when_tables_are_loaded(spark, scratch_dir, monkeypatch, all_share_a_number):
+    if all_share_a_number:
+        monkeypatch.setattr(append.F, "xxhash64", lambda *columns: F.lit(1).cast("long"))
+    report = load_with_quarantine(spark, second_export(spark), f"{scratch_dir}/stored", f"{scratch_dir}/rejected")
+    found = {(r.table_name, r[1]): r.row_count for r in report.collect()}
+    assert {reason: n for (table, reason), n in found.items() if table == "sellers"} == {"loaded": 2, "duplicate_key": 2}
+    assert {reason: n for (table, reason), n in found.items() if table == "customers"} == {"loaded": 2, "not_null": 1}
+    assert {reason: n for (table, reason), n in found.items() if table == "order_items"} == {"loaded": 1, "orphan": 2}  # "toys" has two names, so p1 is not stored
+
+
 @pytest.mark.parametrize("stopped_at", ["geolocation", "order_reviews"])
 def test_a_stopped_run_goes_on_where_it_was(spark, uninterrupted, scratch_dir, monkeypatch, stopped_at):
     """The stop comes once the table's rows are staged but before they move into the table."""
